@@ -43,10 +43,14 @@ def lookup(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left
     A miss keeps the fact with NULL values (``how="left"``), replaces them with
     ``defaults``, or drops the fact (``how="inner"``).
     """
-    joined = facts.join(size_checked(dim, max_broadcast_rows), on=list(on), how=how)
-    for col, value in (defaults or {}).items():
-        joined = joined.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
-    return joined
+    if not defaults:
+        return facts.join(size_checked(dim, max_broadcast_rows), on=list(on), how=how)
+    marked = dim.withColumn("_lookup_hit", F.lit(True))
+    joined = facts.join(size_checked(marked, max_broadcast_rows), on=list(on), how=how)
+    for col, value in defaults.items():
+        joined = joined.withColumn(
+            col, F.when(F.col("_lookup_hit").isNull(), F.lit(value)).otherwise(F.col(col)))
+    return joined.drop("_lookup_hit")
 
 
 def asof_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], fact_time: str,
