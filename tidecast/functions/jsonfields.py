@@ -31,7 +31,7 @@ def has_field_ci(parsed: Column, name: str) -> Column:
 def field_ci(parsed: Column, name: str) -> Column:
     """Value of the field whose lower-cased name is ``name``; the last one wins
     when several spellings are present."""
-    return F.element_at(_entries_named(parsed, name), -1)["value"]
+    return F.try_element_at(_entries_named(parsed, name), F.lit(-1))["value"]
 
 
 def lower_keys(parsed: Column) -> Column:

@@ -215,7 +215,7 @@ def purchase_path_stats(spark: SparkSession, base: str) -> DataFrame:
 # --- Reference SQL (DuckDB dialect) stating what the jobs return ---------------
 
 _TYPED_SQL = """
-t AS (SELECT *, CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT' THEN data END AS j
+t AS (SELECT *, CASE WHEN coalesce(CASE WHEN json_valid(data) THEN json_type(data) END = 'OBJECT', false) THEN data END AS j
       FROM user_actions)"""
 
 ACTION_JSON_DECODE_SQL = f"""
