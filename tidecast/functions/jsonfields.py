@@ -34,6 +34,28 @@ def field_ci(parsed: Column, name: str) -> Column:
     return F.try_element_at(_entries_named(parsed, name), F.lit(-1))["value"]
 
 
+def fields_ci(message: Column, names: list[str]) -> Column:
+    """Several fields of a JSON object at once, names matched without case.
+
+    The text is parsed as written (for the values) and lower-cased (for the
+    names); both parses list the entries in the same order, so a name's position
+    among the lower-cased keys picks its value. ``array_position`` stays inside
+    generated code, unlike a lambda over the entries. Returns a struct with each
+    name's value (the first spelling wins) and a ``has_<name>`` flag that tells an
+    absent field from a JSON null.
+    """
+    values = F.map_values(parse_object(message))
+    keys = F.map_keys(parse_object(F.lower(message)))
+    cols = []
+    flags = []
+    for n in names:
+        at = F.array_position(keys, F.lit(n))
+        found = F.coalesce(at > 0, F.lit(False)) & (F.size(keys) == F.size(values))
+        cols.append(F.when(found, F.try_element_at(values, at.cast("int"))).alias(n))
+        flags.append(found.alias(f"has_{n}"))
+    return F.struct(*cols, *flags)
+
+
 def lower_keys(parsed: Column) -> Column:
     """The entries as ``array<struct<key,value,pos>>`` with lower-cased keys, in
     message order; callers de-duplicate by ``pos`` (later wins)."""

@@ -23,7 +23,7 @@ SHARD_MARKER = "_20"
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "cdc_messages")
+    return read_table(spark, base, "cdc_messages", spread=True)
 
 
 def route_changes(df: DataFrame) -> DataFrame:

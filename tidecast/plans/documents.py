@@ -27,7 +27,7 @@ def word_count(df: DataFrame, col: str, pattern: str = NON_WORD,
 
 def word_count_documents(spark: SparkSession, base: str) -> DataFrame:
     """Word count over the whole text of every document (repeats included)."""
-    return word_count(read_table(spark, base, "documents").select("text"), "text")
+    return word_count(read_table(spark, base, "documents", spread=True).select("text"), "text")
 
 
 WORD_COUNT_DOCUMENTS_SQL = """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.jsonfields import field_ci, has_field_ci, parse_object
+from tidecast.functions.jsonfields import fields_ci, parse_object
 from tidecast.functions.times import TEXT_TIME, format_utc, parse_text_time
 from tidecast.operators.joins import latest_per_key
 from tidecast.operators.rank import top_n
@@ -30,7 +30,7 @@ CLICK_FROM = "2020-04-30"
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "tracking_messages")
+    return read_table(spark, base, "tracking_messages", spread=True)
 
 
 # --- Routing with keyed upserts ---------------------------------------------------
@@ -39,10 +39,11 @@ def route_events(df: DataFrame) -> DataFrame:
     """Parse each message and pick its target; adds ``is_json``, ``target``, and for
     each target column ``c``: ``c`` (value text) and ``has_c`` (field present)."""
     d = df.withColumn("_m", parse_object("message"))
+    d = d.withColumn("_f", fields_ci(F.col("message"), ROUTE_COLUMNS))
     cols = [F.col("_m").isNotNull().alias("is_json"),
             F.try_element_at(F.col("_m"), F.lit("tableName")).alias("target")]
     for c in ROUTE_COLUMNS:
-        cols += [field_ci(F.col("_m"), c).alias(c), has_field_ci(F.col("_m"), c).alias(f"has_{c}")]
+        cols += [F.col("_f")[c].alias(c), F.col("_f")[f"has_{c}"].alias(f"has_{c}")]
     return d.select("msg_offset", "received_at", *cols)
 
 
@@ -105,7 +106,8 @@ def lowered(df: DataFrame) -> DataFrame:
 
 
 def _get(name: str) -> Column:
-    return field_ci(F.col("m"), name)
+    """A field of a lower-cased message (its keys are lower case already)."""
+    return F.try_element_at(F.col("m"), F.lit(name))
 
 
 def wide_cells(df: DataFrame) -> DataFrame:

@@ -13,10 +13,24 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` below ``base``; column pruning and filters reach the scan."""
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` below ``base``; column pruning and filters reach the scan.
+
+    With ``spread``, an input that yields fewer splits than the cluster has cores
+    is dealt round-robin over all cores before CPU-heavy parsing. Large inputs
+    already have more splits than cores and are left as they are.
+    """
     use_utc(spark)
-    return spark.read.parquet(table_path(base, name))
+    df = spark.read.parquet(table_path(base, name))
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def table_schema(spark: SparkSession, base: str, name: str):
