@@ -90,3 +90,15 @@ def test_dedup_stream_keeps_distinct_views(spark):
     from tidecast.plans.page_views import dedup_views, page_views
     want = dedup_views(page_views(spark, base).where(F.col("ts").isNotNull()))
     assert got.count() == want.count()
+
+
+def test_order_matching_stream_matches_batch(spark):
+    from tidecast.plans.orders import order_match_with_timeout
+    from tidecast.streaming.stateful import run_order_matching
+    base = sf_dir("sf0.001")
+    out, ckpt = _fresh("match"), _fresh("match-ckpt")
+    jobs.run_available(run_order_matching(spark, base, out, checkpoint=ckpt))
+    pairs = spark.read.parquet(out).where("kind = 'pair'").select(
+        "big_seq", "small_seq", "order_id", "big_time", "small_time")
+    batch = order_match_with_timeout(spark, base)
+    assert pairs.exceptAll(batch).count() == 0 and batch.exceptAll(pairs).count() == 0
