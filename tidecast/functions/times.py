@@ -36,7 +36,8 @@ def epoch_ms(ts: Column | str) -> Column:
 
 def utc_day_of_ms(ms: Column | str) -> Column:
     """UTC calendar date of an epoch-ms value, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(_col(ms) / DAY_MS).cast("int"))
+    days = (floor_ms(ms, DAY_MS) / F.lit(DAY_MS)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -44,8 +45,10 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def floor_ms(ms: Column | str, size_ms: int) -> Column:
-    """Start of the UTC-aligned interval of ``size_ms`` holding ``ms``."""
-    return (F.floor(_col(ms) / size_ms) * size_ms).cast("long")
+    """Start of the UTC-aligned interval of ``size_ms`` holding ``ms`` (exact integer
+    arithmetic; ``pmod`` keeps times before 1970 in the right interval)."""
+    c = _col(ms).cast("long")
+    return c - F.pmod(c, F.lit(size_ms).cast("long"))
 
 
 def hour_start_of_ms(ms: Column | str) -> Column:

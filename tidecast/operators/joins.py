@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidecast.functions.times import floor_ms
+
 # A dimension with at most this many rows is broadcast to every task; beyond it
 # the join shuffles both sides (and adaptive execution may still broadcast it
 # from runtime statistics).
@@ -93,14 +95,14 @@ def asof_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], fact_tim
     top = F.greatest(F.col(frm), F.lit(horizon if horizon is not None else 0).cast("long"))
     last_ms = F.coalesce(F.col(to) - 1, top)
     b = "_asof_bucket"
-    v = v.withColumn(b, F.explode(F.sequence(F.floor(F.col(frm) / bucket).cast("long"),
-                                             F.floor(last_ms / bucket).cast("long"))))
+    v = v.withColumn(b, F.explode(F.sequence(floor_ms(F.col(frm), bucket), floor_ms(last_ms, bucket),
+                                             F.lit(bucket).cast("long"))))
     v = v.drop(version_time)
 
     has_key = F.col(fact_time).isNotNull()
     for k in on:
         has_key = has_key & F.col(k).isNotNull()
-    keyed = facts.where(has_key).withColumn(b, F.floor(F.col(fact_time) / bucket).cast("long"))
+    keyed = facts.where(has_key).withColumn(b, floor_ms(fact_time, bucket))
     cond = [keyed[k] == v[k] for k in on] + [
         keyed[b] == v[b],
         keyed[fact_time] >= v[frm],
@@ -129,10 +131,9 @@ def range_join(points: DataFrame, ranges: DataFrame, value: str, low: str, high:
     ``bin_size``; pick ``bin_size`` near the typical width.
     """
     b = "_range_bin"
-    r = ranges.withColumn(b, F.explode(F.sequence(F.floor(F.col(low) / bin_size).cast("long"),
-                                                  F.floor(F.col(high) / bin_size).cast("long"))))
-    p = points.where(F.col(value).isNotNull()).withColumn(
-        b, F.floor(F.col(value) / bin_size).cast("long"))
+    r = ranges.withColumn(b, F.explode(F.sequence(floor_ms(low, bin_size), floor_ms(high, bin_size),
+                                                  F.lit(bin_size).cast("long"))))
+    p = points.where(F.col(value).isNotNull()).withColumn(b, floor_ms(value, bin_size))
     cond = [p[b] == r[b], p[value] > r[low], p[value] < r[high]]
     joined = p.join(r, on=cond, how="inner")
     return joined.select(*[p[c] for c in points.columns],

@@ -38,7 +38,9 @@ def _combine(how: str, carry: Column, inner: Column) -> Column:
 
 
 def _block(order: str, block: int) -> Column:
-    return F.floor(F.col(order) / F.lit(block)).cast("long")
+    """Block of the order value, named by its first value: exact, monotone in order."""
+    c = F.col(order).cast("long")
+    return c - F.pmod(c, F.lit(block).cast("long"))
 
 
 def _join_carry(d: DataFrame, carries: DataFrame, keys: list[str], blk: str) -> DataFrame:

@@ -57,7 +57,7 @@ def ordered_fold(df: DataFrame, keys: Sequence[str], order: str, text: Column,
     """
     keys = list(keys)
     blk = "_fold_blk"
-    d = df.withColumn(blk, F.floor(F.col(order) / F.lit(block)).cast("long"))
+    d = df.withColumn(blk, floor_ms(order, block))
     d = d.withColumn("_fold_item", F.struct(F.col(order).alias("o"),
                                             F.concat(F.lit(sep), text).alias("t")))
     pieces = d.groupBy(*keys, blk).agg(

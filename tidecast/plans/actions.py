@@ -91,6 +91,16 @@ def sliding_view_counts(df: DataFrame) -> DataFrame:
     return v.groupBy("window_start_ms", "product_id").agg(F.count(F.lit(1)).alias("view_count"))
 
 
+def sliding_product_views(spark: SparkSession, base: str) -> DataFrame:
+    """Views per product in every 60 s window sliding every 30 s (by arrival time):
+    the count table behind the hot-product ranking and the latest-count hash."""
+    counts = sliding_view_counts(actions(spark, base))
+    return counts.select(
+        ms_to_timestamp("window_start_ms").alias("window_start"),
+        ms_to_timestamp(F.col("window_start_ms") + F.lit(HOT_WINDOW_MS)).alias("window_end"),
+        "product_id", "view_count")
+
+
 def hot_products_top3(spark: SparkSession, base: str) -> DataFrame:
     """The three highest distinct view counts per sliding window, one product each."""
     counts = sliding_view_counts(actions(spark, base))
@@ -152,6 +162,13 @@ def rejected_actions(df: DataFrame) -> DataFrame:
     return df.where(~_accepted(df))
 
 
+def action_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """The purchase-path job's reject output: events with no user, no channel or an
+    event type other than the four known ones (exact case)."""
+    return rejected_actions(actions(spark, base)).select(
+        "seq", "user_id", "channel", "event_type", "event_time", "arrived_at")
+
+
 def closed_paths(df: DataFrame) -> DataFrame:
     """Closed purchase paths per (user, channel) in arrival order: every accepted
     event since the previous purchase, through the purchase; repeats count.
@@ -240,6 +257,20 @@ c AS (
   FROM v, LATERAL (SELECT (ms // 30000) * 30000 - o AS ws FROM (VALUES (0), (30000)) AS x(o))
   WHERE product_id IS NOT NULL GROUP BY ws, product_id)"""
 
+SLIDING_PRODUCT_VIEWS_SQL = f"""
+WITH {_VIEW_COUNTS_SQL}
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end,
+       product_id, view_count
+FROM c
+"""
+
+ACTION_REJECTS_SQL = """
+SELECT seq, user_id, channel, event_type, event_time, arrived_at FROM user_actions
+WHERE NOT coalesce(user_id IS NOT NULL AND channel IS NOT NULL
+                   AND event_type IN ('VIEW_PRODUCT', 'ADD_TO_CART', 'REMOVE_FROM_CART', 'PURCHASE'),
+                   false)
+"""
+
 HOT_PRODUCTS_TOP3_SQL = f"""
 WITH {_VIEW_COUNTS_SQL},
 d AS (SELECT ws, view_count, max(product_id) AS product_id FROM c GROUP BY ws, view_count)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.jsonfields import parse_object
+from tidecast.functions.times import floor_ms
 from tidecast.operators.joins import latest_per_key
 from tidecast.sources.tables import read_table
 
@@ -55,6 +56,12 @@ def cdc_rejects(routed: DataFrame) -> DataFrame:
     return routed.select("msg_offset", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def cdc_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """The CDC job's quarantine: messages that are not JSON, or carry an operation
+    other than insert, update or delete for a known target, with their offset."""
+    return cdc_rejects(route_changes(messages(spark, base)))
+
+
 def _applicable(routed: DataFrame) -> DataFrame:
     return routed.where(F.col("is_json") & F.col("target").isin(KNOWN_TARGETS)
                         & F.col("op").isin(OPERATIONS) & F.col("id").isNotNull())
@@ -104,7 +111,7 @@ def cdc_change_counts(spark: SparkSession, base: str) -> DataFrame:
     r = route_changes(messages(spark, base))
     r = r.where(F.col("is_json") & F.col("database").isNotNull() & F.col("table").isNotNull()
                 & F.col("type").isNotNull() & F.col("ts").isNotNull())
-    hour = F.timestamp_seconds(F.floor(F.col("ts") / 3600) * 3600)
+    hour = F.timestamp_seconds(floor_ms("ts", 3600))
     return r.groupBy("target", "op", hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("messages"))
 
@@ -156,3 +163,23 @@ WHERE j->>'database' IS NOT NULL AND j->>'table' IS NOT NULL AND j->>'type' IS N
   AND TRY_CAST(j->>'ts' AS BIGINT) IS NOT NULL
 GROUP BY ALL
 """
+
+CDC_QUARANTINE_SQL = """
+WITH m AS (
+  SELECT msg_offset,
+         coalesce(CASE WHEN json_valid(message) THEN json_type(message) END = 'OBJECT', false) AS ok,
+         message
+  FROM cdc_messages),
+j AS (
+  SELECT msg_offset, ok,
+         CASE WHEN ok THEN (message::JSON->>'database') || '_'
+                           || split_part(message::JSON->>'table', '_20', 1) END AS target,
+         CASE WHEN ok THEN lower(message::JSON->>'type') END AS op
+  FROM m)
+SELECT msg_offset,
+       CASE WHEN NOT ok THEN 'bad_json' ELSE 'bad_operation' END AS reason
+FROM j
+WHERE NOT ok
+   OR (target IN ('shop_t_member', 'shop_t_coupon_record', 'shop_t_address')
+       AND NOT coalesce(op IN ('insert', 'update', 'delete'), false))
+"""

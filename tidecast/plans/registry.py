@@ -45,8 +45,8 @@ def id_number_validation(spark: SparkSession, base: str) -> DataFrame:
     return out.select("line_id", "id_number", "is_valid", "reason")
 
 
-def valid_lines(spark: SparkSession, base: str) -> DataFrame:
-    """The job's main output: the lines whose ID number is valid."""
+def valid_id_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The validation job's main output: the lines whose ID number is valid."""
     return validate_ids(lines(spark, base)).where("is_valid").select("line_id", "line")
 
 
@@ -166,6 +166,11 @@ WITH {_ID_SQL}
 SELECT line_id, id AS id_number, reason IS NULL AS is_valid, reason FROM r
 """
 
+VALID_ID_LINES_SQL = f"""
+WITH {_ID_SQL}
+SELECT line_id, line FROM r JOIN id_lines USING (line_id) WHERE reason IS NULL
+"""
+
 ID_NUMBER_UPGRADE_SQL = f"""
 WITH {_ID_SQL},
 u AS (

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.times import ms_to_timestamp
+from tidecast.functions.times import floor_ms, ms_to_timestamp
 from tidecast.operators.cluster import kmeans_assign
 from tidecast.operators.sequences import consecutive_hits
 from tidecast.operators.windows import on_time, sliding_starts, with_watermark
@@ -64,7 +64,7 @@ def late_readings(df: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE
     """Readings too late for every window holding them: the watermark had passed the
     latest such window's end plus the allowed lateness."""
     d = with_watermark(df, "reading_id", "ts", delay_ms)
-    last_end = (F.floor(F.col("ts") / slide_ms) * slide_ms).cast("long") + F.lit(size_ms)
+    last_end = floor_ms("ts", slide_ms) + F.lit(size_ms)
     late = d.where(~on_time(F.col("watermark_ms"), last_end, LATENESS_MS - 1))
     return late.select("reading_id", "sensor_id", "ts", F.col("watermark_ms").alias("watermark"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidecast.functions.times import TEXT_TIME, format_utc, ms_to_timestamp
+from tidecast.functions.times import TEXT_TIME, floor_ms, format_utc, ms_to_timestamp
 from tidecast.plans import actions, cdc, documents, tracking
 from tidecast.session import checkpoint_root
 from tidecast.sources.jdbc import EMBEDDED_DRIVER, write_jdbc
@@ -54,7 +54,7 @@ def pv_uv_stream(views: DataFrame, size: str = "30 seconds", delay: str = "10 se
     """Declared stream table: event time cut to seconds, a 10 s watermark and the
     30 s window aggregate. Exact UV in a stream keeps the set of users per window."""
     v = views.where(F.col("ts").isNotNull()).withColumn(
-        "event_time", ms_to_timestamp((F.floor(F.col("ts") / 1000) * 1000).cast("long")))
+        "event_time", ms_to_timestamp(floor_ms("ts", 1000)))
     v = v.withWatermark("event_time", delay)
     agg = v.groupBy("event_type", F.window("event_time", size).alias("w")).agg(
         F.count("user_id").alias("pv"), F.size(F.collect_set("user_id")).cast("long").alias("uv"))
