@@ -110,9 +110,9 @@ def test_count_windows(spark):
 def test_greedy_pairs_count_window_without_expiry(spark):
     data = [(1, 0, 3), (1, 1, 5), (2, 2, 7), (2, 3, 5), (1, 4, 2), (1, 5, 8)]
     df = spark.createDataFrame(data, "k int, seq long, v int")
-    out = greedy_pairs(df, ["k"], "seq", ["v"], lambda cur, nxt: F.lit(True))
-    heads = out.where("pair_head").withColumn("avg", F.expr("(v + next_v) div 2"))
-    assert rows(heads, "k", "avg") == [(1, 4), (1, 5), (2, 6)]
+    out = greedy_pairs(df, ["k"], "seq", ["v"], lambda waiting, row: F.lit(True), block=2)
+    tails = out.where("pair_tail").withColumn("avg", F.expr("(v + prev_v) div 2"))
+    assert rows(tails, "k", "avg") == [(1, 4), (1, 5), (2, 6)]
 
 
 def _simulate_pairs(records, can_pair):
@@ -139,10 +139,13 @@ def test_greedy_pairs_matches_state_machine(spark):
     expect = _simulate_pairs(records, ok)
     df = spark.createDataFrame([(k, s, p[0], p[1]) for k, s, p in records],
                                "k string, seq long, side string, t long")
-    out = greedy_pairs(df, ["k"], "seq", ["seq", "side", "t"],
-                       lambda cur, nxt: (cur("side") != nxt("side"))
-                       & (F.abs(nxt("t") - cur("t")) <= 30))
-    assert rows(out.where("pair_head"), "seq", "next_seq") == expect
+    for block in (7, 64, 1 << 14):
+        out = greedy_pairs(df, ["k"], "seq", ["seq", "side", "t"],
+                           lambda w, r: (w("side") != r("side")) & (F.abs(r("t") - w("t")) <= 30),
+                           block=block)
+        assert rows(out.where("pair_tail"), "prev_seq", "seq") == expect
+        paired = {s for p in expect for s in p}
+        assert rows(out.where("in_pair"), "seq") == sorted((s,) for s in paired)
 
 
 def test_order_match_fixture(spark):
@@ -151,7 +154,7 @@ def test_order_match_fixture(spark):
         [(1, "big", "o1", 0), (2, "small", "o1", 60000), (3, "big", "o2", 0),
          (4, "small", "o2", 61000)], "seq long, side string, order_id string, order_time long")
     out = match_orders(df)
-    assert rows(out.where("pair_head"), "order_id") == [("o1",)]
+    assert rows(out.where("pair_tail"), "order_id") == [("o1",)]
     assert rows(out.where(~F.col("in_pair")), "seq") == [(3,), (4,)]
 
 

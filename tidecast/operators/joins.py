@@ -90,9 +90,10 @@ def asof_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], fact_tim
     if ttl is not None:
         v = v.withColumn(to, F.least(F.col(to), F.col(frm) + F.lit(ttl)))
 
-    # Open intervals (the last version of a key without ttl) run to the latest fact.
-    horizon = facts.agg(F.max(fact_time)).first()[0]
-    top = F.greatest(F.col(frm), F.lit(horizon if horizon is not None else 0).cast("long"))
+    # Open intervals (the last version of a key without ttl) run to the latest fact,
+    # a scalar subquery planned with the join rather than a round trip to the driver.
+    horizon = facts.agg(F.max(F.col(fact_time)).cast("long").alias("_h")).scalar()
+    top = F.greatest(F.col(frm), F.coalesce(horizon, F.col(frm)))
     last_ms = F.coalesce(F.col(to) - 1, top)
     b = "_asof_bucket"
     v = v.withColumn(b, F.explode(F.sequence(floor_ms(F.col(frm), bucket), floor_ms(last_ms, bucket),

@@ -11,43 +11,87 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidecast.operators.scan import DEFAULT_BLOCK, previous, running
+from tidecast.operators.scan import DEFAULT_BLOCK, _block, previous, running
 
 
 def greedy_pairs(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
                  can_pair: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
-                 ) -> DataFrame:
-    """Pair rows the way a one-slot waiting state does, without a state machine.
+                 block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Pair rows the way a one-slot waiting state does, without a per-key state machine.
 
     Rows of a key are read in ``order``; a row pairs with the waiting row when
     ``can_pair(waiting, row)`` holds, and nothing waits afterwards; otherwise it
-    becomes the waiting row. Row i therefore pairs with row i+1 exactly when
-    ``can_pair(i, i+1)`` holds and i is an even distance from the start of the
-    run of consecutive pairable neighbours it belongs to, which windows express.
-
-    Adds ``pair_head`` (this row opens a pair with the next row), ``in_pair`` and,
-    for each column ``c``, ``next_c`` (the next row's value).
+    becomes the waiting row. The state after row i is one bit, ``waits_i``: it is
+    reset to 1 when row i cannot pair with row i-1 (or is the key's first row)
+    and otherwise flips (``waits_i = not waits_(i-1)``). Row i closes a pair
+    exactly when ``waits_i`` is 0.
+
+    The bit is computed with the blocked scan layout, so a hot key spreads over
+    many tasks: inside each ``(key, block)`` the bit follows from the last reset
+    in the block; a block without a reset flips its entry bit once per row, and
+    the entry bit of each block comes from the nearest earlier block with a reset
+    (its exit bit) flipped by the parity of the rows in between, all windows over
+    one row per block.
+
+    Adds, for each column ``c``, ``prev_c`` (the previous row of the key), and
+    ``pair_tail`` (this row closes a pair with the previous row) and ``in_pair``;
+    ``prev_<order>`` is always included.
     """
-    keys, cols = list(keys), list(cols)
-    w = Window.partitionBy(*keys).orderBy(order)
-    d = df.withColumn("_rn", F.row_number().over(w))
-    for c in cols:
-        d = d.withColumn(f"next_{c}", F.lead(c).over(w))
-    d = d.withColumn("_has_next", F.lead(F.lit(True)).over(w).isNotNull())
+    keys = list(keys)
+    cols = list(cols) if order in cols else [*cols, order]
+    d = previous(df, keys, order, cols, prefix="prev_", block=block)
 
     def cur(c: str) -> Column:
         return F.col(c)
 
-    def nxt(c: str) -> Column:
-        return F.col(f"next_{c}")
+    def prv(c: str) -> Column:
+        return F.col(f"prev_{c}")
 
-    d = d.withColumn("_ok", F.col("_has_next") & F.coalesce(can_pair(cur, nxt), F.lit(False)))
-    d = d.withColumn("_run_start", F.col("_ok") & ~F.coalesce(F.lag("_ok").over(w), F.lit(False)))
+    reset = ~(F.col("prev_exists") & F.coalesce(can_pair(prv, cur), F.lit(False)))
+    blk = "_pair_blk"
+    d = d.withColumn("_reset", reset).withColumn(blk, _block(order, block))
+    w = Window.partitionBy(*keys, blk).orderBy(order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_run_first", F.max(F.when(F.col("_run_start"), F.col("_rn"))).over(upto))
-    d = d.withColumn("pair_head", F.col("_ok") & ((F.col("_rn") - F.col("_run_first")) % 2 == 0))
-    d = d.withColumn("in_pair", F.col("pair_head") | F.coalesce(F.lag("pair_head").over(w), F.lit(False)))
-    return d.drop("_rn", "_has_next", "_ok", "_run_start", "_run_first")
+    d = d.withColumn("_rn", F.row_number().over(w))
+    d = d.withColumn("_last_reset", F.max(F.when(F.col("_reset"), F.col("_rn"))).over(upto))
+    # Bit from a reset inside the block: 1 at the reset row, flipping on each row after it.
+    local = ((F.col("_rn") - F.col("_last_reset")) % 2 == 0)
+    d = d.withColumn("_local_waits", F.when(F.col("_last_reset").isNotNull(), local))
+
+    summary = d.groupBy(*keys, blk).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by("_local_waits", F.col(order)).alias("_exit"))
+    wb = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    has_reset = F.col("_exit").isNotNull()
+    summary = summary.withColumn("_cum", F.sum("_n").over(
+        Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, 0)))
+    summary = summary.select(
+        *keys, blk,
+        F.last(F.when(has_reset, F.col("_exit")), ignorenulls=True).over(wb).alias("_j_exit"),
+        F.last(F.when(has_reset, F.col("_cum")), ignorenulls=True).over(wb).alias("_j_cum"),
+        (F.col("_cum") - F.col("_n")).alias("_before"))
+    entry = F.col("_j_exit") != (((F.col("_before") - F.col("_j_cum")) % 2) == 1)
+    summary = summary.select(*keys, blk, entry.alias("_entry"))
+    d = _join_on(d, summary, keys, blk)
+    from_entry = F.col("_entry") != ((F.col("_rn") % 2) == 1)
+    waits = F.coalesce(F.col("_local_waits"), from_entry)
+    d = d.withColumn("pair_tail", ~waits)
+    heads = d.where("pair_tail").select(*[F.col(k) for k in keys],
+                                        F.col(f"prev_{order}").alias(order)
+                                        ).withColumn("_is_head", F.lit(True))
+    d = _join_on(d, heads, keys, order)
+    d = d.withColumn("in_pair", F.col("pair_tail") | F.coalesce(F.col("_is_head"), F.lit(False)))
+    return d.drop("_reset", blk, "_rn", "_last_reset", "_local_waits", "_entry", "_is_head",
+                  "prev_exists")
+
+
+def _join_on(d: DataFrame, other: DataFrame, keys: list[str], extra: str) -> DataFrame:
+    """Left join on keys (NULL-safe) and one more column, keeping ``d``'s columns."""
+    renamed = other
+    for c in [*keys, extra]:
+        renamed = renamed.withColumnRenamed(c, f"_o_{c}")
+    cond = [d[k].eqNullSafe(renamed[f"_o_{k}"]) for k in keys] + [d[extra] == renamed[f"_o_{extra}"]]
+    return d.join(renamed, on=cond, how="left").drop(*[f"_o_{c}" for c in [*keys, extra]])
 
 
 def count_windows(df: DataFrame, keys: Sequence[str], order: str, value: str, size: int = 2,

@@ -83,8 +83,8 @@ def city_versions(loads: DataFrame) -> DataFrame:
 def reload_snapshot(loads: DataFrame, which: str) -> DataFrame:
     """The rows of the first (``min``) or last (``max``) reload, one per city."""
     pick = F.min if which == "min" else F.max
-    moment = loads.agg(pick("loaded_at").alias("loaded_at"))
-    rows = loads.join(F.broadcast(moment), "loaded_at", "left_semi")
+    moment = loads.agg(pick("loaded_at")).scalar()
+    rows = loads.where(F.col("loaded_at") == moment)
     return rows.dropDuplicates(["city_id"]).select("city_id", "city_desc")
 
 
@@ -188,7 +188,7 @@ def match_orders(df: DataFrame, timeout_ms: int = MATCH_TIMEOUT_MS) -> DataFrame
     """Pair big and small rows of an order id one-to-one: per order id in arrival
     order a row pairs with the waiting row of the other side when their times
     are at most ``timeout_ms`` apart; otherwise it waits and the row waiting
-    before becomes unmatched. Adds ``pair_head``, ``in_pair`` and ``next_*``."""
+    before becomes unmatched. Adds ``pair_tail``, ``in_pair`` and ``prev_*``."""
     return greedy_pairs(
         df, ["order_id"], "seq", ["seq", "side", "order_time"],
         lambda cur, nxt: (cur("side") != nxt("side"))
@@ -202,14 +202,14 @@ def _matched(spark: SparkSession, base: str) -> DataFrame:
 
 def order_match_with_timeout(spark: SparkSession, base: str) -> DataFrame:
     """One row per matched pair, identified by its big row."""
-    heads = _matched(spark, base).where("pair_head")
-    big_first = F.col("side") == "big"
-    return heads.select(
-        F.when(big_first, F.col("seq")).otherwise(F.col("next_seq")).alias("big_seq"),
-        F.when(big_first, F.col("next_seq")).otherwise(F.col("seq")).alias("small_seq"),
+    tails = _matched(spark, base).where("pair_tail")
+    big_last = F.col("side") == "big"
+    return tails.select(
+        F.when(big_last, F.col("seq")).otherwise(F.col("prev_seq")).alias("big_seq"),
+        F.when(big_last, F.col("prev_seq")).otherwise(F.col("seq")).alias("small_seq"),
         "order_id",
-        F.when(big_first, F.col("order_time")).otherwise(F.col("next_order_time")).alias("big_time"),
-        F.when(big_first, F.col("next_order_time")).otherwise(F.col("order_time")).alias("small_time"))
+        F.when(big_last, F.col("order_time")).otherwise(F.col("prev_order_time")).alias("big_time"),
+        F.when(big_last, F.col("prev_order_time")).otherwise(F.col("order_time")).alias("small_time"))
 
 
 def unmatched_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -247,11 +247,11 @@ def order_count_window_expiry(spark: SparkSession, base: str,
     """Two-order count window where a pending order expires ``ttl_ms`` after it was
     seen: the next order pairs with it only if placed at most that much later."""
     rows = _user_big(spark, base).select("user_id", "seq", "price", "order_time")
-    paired = greedy_pairs(rows, ["user_id"], "seq", ["price", "order_time"],
-                          lambda cur, nxt: nxt("order_time") - cur("order_time") <= ttl_ms)
-    heads = paired.where("pair_head")
-    return heads.select("user_id", F.col("seq").alias("first_seq"),
-                        F.expr("(cast(price as bigint) + next_price) div 2").alias("avg_price"))
+    paired = greedy_pairs(rows, ["user_id"], "seq", ["seq", "price", "order_time"],
+                          lambda waiting, row: row("order_time") - waiting("order_time") <= ttl_ms)
+    tails = paired.where("pair_tail")
+    return tails.select("user_id", F.col("prev_seq").alias("first_seq"),
+                        F.expr("(cast(price as bigint) + prev_price) div 2").alias("avg_price"))
 
 
 def user_running_spend(spark: SparkSession, base: str) -> DataFrame:
