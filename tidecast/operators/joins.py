@@ -69,10 +69,12 @@ def asof_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], fact_tim
 
     Plan: each version becomes a validity interval ``[from, to)`` via ``lead``
     over the versions of its key (a window over the small side only). Intervals
-    are cut into time buckets and joined to facts on ``(key, bucket)`` with the
-    interval as a residual filter, so a hot key spreads over its buckets, the
-    probe for one fact sees only the versions of one bucket, and adaptive
-    execution can split a skewed bucket or broadcast a small version side.
+    are cut into time buckets up to the versions' horizon and joined to facts on
+    ``(key, bucket)`` with the interval as a residual filter; facts past the
+    horizon fall into its bucket. A hot key spreads over its buckets, the probe
+    for one fact sees only the versions of one bucket, the facts are read once,
+    and adaptive execution can split a skewed bucket or broadcast a small
+    version side.
     """
     on = list(on)
     payload = list(payload)
@@ -90,28 +92,35 @@ def asof_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], fact_tim
     if ttl is not None:
         v = v.withColumn(to, F.least(F.col(to), F.col(frm) + F.lit(ttl)))
 
-    # Open intervals (the last version of a key without ttl) run to the latest fact,
-    # a scalar subquery planned with the join rather than a round trip to the driver.
-    horizon = facts.agg(F.max(F.col(fact_time)).cast("long").alias("_h")).scalar()
-    top = F.greatest(F.col(frm), F.coalesce(horizon, F.col(frm)))
-    last_ms = F.coalesce(F.col(to) - 1, top)
+    # Buckets run up to the versions' horizon (the latest interval end, or start of
+    # an open interval), a scalar subquery over the small side. Facts past it are
+    # clamped into its bucket, where only the open intervals can still hold them.
+    horizon = v.agg(F.max(F.coalesce(F.col(to), F.col(frm))).alias("_h")).scalar()
+    last_ms = F.least(F.coalesce(F.col(to) - 1, horizon), horizon)
     b = "_asof_bucket"
-    v = v.withColumn(b, F.explode(F.sequence(floor_ms(F.col(frm), bucket), floor_ms(last_ms, bucket),
+    v = v.withColumn(b, F.explode(F.sequence(floor_ms(F.col(frm), bucket),
+                                             floor_ms(F.greatest(last_ms, F.col(frm)), bucket),
                                              F.lit(bucket).cast("long"))))
     v = v.drop(version_time)
 
     has_key = F.col(fact_time).isNotNull()
     for k in on:
         has_key = has_key & F.col(k).isNotNull()
-    keyed = facts.where(has_key).withColumn(b, floor_ms(fact_time, bucket))
-    cond = [keyed[k] == v[k] for k in on] + [
-        keyed[b] == v[b],
-        keyed[fact_time] >= v[frm],
-        v[to].isNull() | (keyed[fact_time] < v[to]),
-    ]
-    joined = keyed.join(v, on=cond, how=how)
-    cols = [keyed[c] for c in facts.columns] + [v[p] for p in payload] + [
-        v[frm].alias(version_time)]
+    keyed = facts.where(has_key).withColumn(
+        b, F.least(floor_ms(fact_time, bucket), floor_ms(horizon, bucket)))
+    fa, va = keyed.alias("_f"), v.alias("_v")
+
+    def f(c: str) -> Column:
+        return F.col(f"_f.`{c}`")
+
+    def g(c: str) -> Column:
+        return F.col(f"_v.`{c}`")
+
+    cond = [f(k) == g(k) for k in on] + [
+        f(b) == g(b), f(fact_time) >= g(frm), g(to).isNull() | (f(fact_time) < g(to))]
+    joined = fa.join(va, on=cond, how=how)
+    cols = [f(c).alias(c) for c in facts.columns] + [g(p).alias(p) for p in payload] + [
+        g(frm).alias(version_time)]
     matched = joined.select(*cols)
     if how == "inner":
         return matched
