@@ -96,15 +96,18 @@ def running(df: DataFrame, keys: Sequence[str], order: str, value: str | Column,
 
 
 def previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
-             prefix: str = "prev_", block: int = DEFAULT_BLOCK) -> DataFrame:
+             prefix: str = "prev_", block: int = DEFAULT_BLOCK,
+             keep_block: str | None = None) -> DataFrame:
     """Add ``prefix + c`` for each column ``c``: its value on the previous row of the
     same key in ``order`` (NULL on a key's first row), plus ``prefix + 'exists'``.
 
     Inside a block this is ``lag``; the first row of a block takes the last row
-    of the nearest earlier block of its key.
+    of the nearest earlier block of its key. With ``keep_block`` the block column
+    stays under that name, so a following window over ``(key, block)`` reuses the
+    partitioning instead of shuffling again.
     """
     keys, cols = list(keys), list(cols)
-    blk, last, carry = "_prev_blk", "_prev_last", "_prev_carry"
+    blk, last, carry = keep_block or "_prev_blk", "_prev_last", "_prev_carry"
     d = df.withColumn(blk, _block(order, block))
     w_in = Window.partitionBy(*keys, blk).orderBy(order)
     packed = F.struct(*[F.col(c).alias(c) for c in cols])
@@ -117,5 +120,6 @@ def previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]
     chosen = F.when(F.col("_prev_first"), F.col(carry)).otherwise(F.col("_prev_in"))
     joined = joined.withColumn("_prev_pick", chosen)
     outs = [F.col("_prev_pick")[c].alias(prefix + c) for c in cols]
-    return joined.select(*df.columns, *outs,
+    kept = [blk] if keep_block else []
+    return joined.select(*df.columns, *kept, *outs,
                          F.col("_prev_pick").isNotNull().alias(prefix + "exists"))

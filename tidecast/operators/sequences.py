@@ -11,12 +11,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidecast.operators.scan import DEFAULT_BLOCK, _block, previous, running
+from tidecast.operators.scan import DEFAULT_BLOCK, previous, running
 
 
 def greedy_pairs(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
                  can_pair: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
-                 block: int = DEFAULT_BLOCK) -> DataFrame:
+                 block: int = DEFAULT_BLOCK, with_heads: bool = True) -> DataFrame:
     """Pair rows the way a one-slot waiting state does, without a per-key state machine.
 
     Rows of a key are read in ``order``; a row pairs with the waiting row when
@@ -34,12 +34,14 @@ def greedy_pairs(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[
     one row per block.
 
     Adds, for each column ``c``, ``prev_c`` (the previous row of the key), and
-    ``pair_tail`` (this row closes a pair with the previous row) and ``in_pair``;
-    ``prev_<order>`` is always included.
+    ``pair_tail`` (this row closes a pair with the previous row); ``prev_<order>``
+    is always included. With ``with_heads`` also ``in_pair`` (the row is in a
+    pair), found by joining the pairs' first rows back on ``(key, order)``.
     """
     keys = list(keys)
     cols = list(cols) if order in cols else [*cols, order]
-    d = previous(df, keys, order, cols, prefix="prev_", block=block)
+    blk = "_pair_blk"
+    d = previous(df, keys, order, cols, prefix="prev_", block=block, keep_block=blk)
 
     def cur(c: str) -> Column:
         return F.col(c)
@@ -48,8 +50,7 @@ def greedy_pairs(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[
         return F.col(f"prev_{c}")
 
     reset = ~(F.col("prev_exists") & F.coalesce(can_pair(prv, cur), F.lit(False)))
-    blk = "_pair_blk"
-    d = d.withColumn("_reset", reset).withColumn(blk, _block(order, block))
+    d = d.withColumn("_reset", reset)
     w = Window.partitionBy(*keys, blk).orderBy(order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_rn", F.row_number().over(w))
@@ -76,6 +77,8 @@ def greedy_pairs(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[
     from_entry = F.col("_entry") != ((F.col("_rn") % 2) == 1)
     waits = F.coalesce(F.col("_local_waits"), from_entry)
     d = d.withColumn("pair_tail", ~waits)
+    if not with_heads:
+        return d.drop("_reset", blk, "_rn", "_last_reset", "_local_waits", "_entry", "prev_exists")
     heads = d.where("pair_tail").select(*[F.col(k) for k in keys],
                                         F.col(f"prev_{order}").alias(order)
                                         ).withColumn("_is_head", F.lit(True))

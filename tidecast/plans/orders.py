@@ -184,25 +184,27 @@ def price_band_range_join(spark: SparkSession, base: str) -> DataFrame:
 
 # --- Order matching ---------------------------------------------------------------
 
-def match_orders(df: DataFrame, timeout_ms: int = MATCH_TIMEOUT_MS) -> DataFrame:
+def match_orders(df: DataFrame, timeout_ms: int = MATCH_TIMEOUT_MS,
+                 with_heads: bool = True) -> DataFrame:
     """Pair big and small rows of an order id one-to-one: per order id in arrival
     order a row pairs with the waiting row of the other side when their times
     are at most ``timeout_ms`` apart; otherwise it waits and the row waiting
     before becomes unmatched. Adds ``pair_tail``, ``in_pair`` and ``prev_*``."""
     return greedy_pairs(
         df, ["order_id"], "seq", ["seq", "side", "order_time"],
-        lambda cur, nxt: (cur("side") != nxt("side"))
-        & (F.abs(nxt("order_time") - cur("order_time")) <= timeout_ms))
+        lambda waiting, row: (waiting("side") != row("side"))
+        & (F.abs(row("order_time") - waiting("order_time")) <= timeout_ms),
+        with_heads=with_heads)
 
 
-def _matched(spark: SparkSession, base: str) -> DataFrame:
+def _matched(spark: SparkSession, base: str, with_heads: bool = True) -> DataFrame:
     rows = orders(spark, base).select("seq", "side", "order_id", "order_time", "city_id")
-    return match_orders(rows)
+    return match_orders(rows, with_heads=with_heads)
 
 
 def order_match_with_timeout(spark: SparkSession, base: str) -> DataFrame:
     """One row per matched pair, identified by its big row."""
-    tails = _matched(spark, base).where("pair_tail")
+    tails = _matched(spark, base, with_heads=False).where("pair_tail")
     big_last = F.col("side") == "big"
     return tails.select(
         F.when(big_last, F.col("seq")).otherwise(F.col("prev_seq")).alias("big_seq"),
@@ -248,7 +250,8 @@ def order_count_window_expiry(spark: SparkSession, base: str,
     seen: the next order pairs with it only if placed at most that much later."""
     rows = _user_big(spark, base).select("user_id", "seq", "price", "order_time")
     paired = greedy_pairs(rows, ["user_id"], "seq", ["seq", "price", "order_time"],
-                          lambda waiting, row: row("order_time") - waiting("order_time") <= ttl_ms)
+                          lambda waiting, row: row("order_time") - waiting("order_time") <= ttl_ms,
+                          with_heads=False)
     tails = paired.where("pair_tail")
     return tails.select("user_id", F.col("prev_seq").alias("first_seq"),
                         F.expr("(cast(price as bigint) + prev_price) div 2").alias("avg_price"))
