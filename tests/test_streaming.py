@@ -102,3 +102,52 @@ def test_order_matching_stream_matches_batch(spark):
         "big_seq", "small_seq", "order_id", "big_time", "small_time")
     batch = order_match_with_timeout(spark, base)
     assert pairs.exceptAll(batch).count() == 0 and batch.exceptAll(pairs).count() == 0
+
+
+def test_goods_name_stream_equals_batch(spark):
+    from tidecast.plans.orders import order_goods_name_enrich
+    from tidecast.streaming.keyed_jobs import enrich_orders_stream
+    base = sf_dir("sf0.001")
+    out, ckpt = _fresh("goods"), _fresh("goods-ckpt")
+    jobs.run_available(enrich_orders_stream(spark, base, out, checkpoint=ckpt))
+    got = spark.read.parquet(os.path.join(out, "orders")).drop("batch")
+    want = order_goods_name_enrich(spark, base)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_keyed_streams_match_batch(spark):
+    from tidecast.plans import actions as act
+    from tidecast.plans import orders as ords
+    from tidecast.plans import tracking as trk
+    from tidecast.streaming import keyed_jobs
+    base = sf_dir("sf0.001")
+
+    out = _fresh("city")
+    jobs.run_available(keyed_jobs.city_dim_stream(spark, base, out, checkpoint=_fresh("c")))
+    got = KeyedTable(spark, out, ["city_id"], ["last_loaded_at"]).read()
+    want = ords.city_dim_current(spark, base)
+    cols = ["city_id", "city_desc", "last_loaded_at"]
+    assert got.select(cols).exceptAll(want).count() == 0 and want.count() == got.count()
+
+    out = _fresh("top3")
+    jobs.run_available(keyed_jobs.city_top3_stream(spark, base, out, checkpoint=_fresh("t")))
+    got = KeyedTable(spark, os.path.join(out, "top3"), ["city_id", "rank"], ["batch_seq"]).read()
+    want = ords.city_top3_goods(spark, base)
+    assert sorted(r.sales for r in got.collect()) == sorted(r.sales for r in want.collect())
+
+    out = _fresh("latest")
+    jobs.run_available(keyed_jobs.product_latest_stream(spark, base, out, checkpoint=_fresh("p")))
+    got = KeyedTable(spark, out, ["product_id"], ["window_end"]).read()
+    want = act.product_latest_view_counts(spark, base)
+    assert got.select("product_id", "window_end", "view_count").exceptAll(want).count() == 0
+    assert got.count() == want.count()
+
+    out = _fresh("wide")
+    jobs.run_available(keyed_jobs.wide_rows_stream(spark, base, out, checkpoint=_fresh("w")))
+    want = trk.tracking_wide_rows(spark, base)
+    total = 0
+    for (target,) in want.select("target").distinct().collect():
+        rows = KeyedTable(spark, os.path.join(out, keyed_jobs._folder(target)),
+                          ["row_key", "family", "qualifier"], ["msg_offset", "pos"]).read()
+        total += rows.count()
+    assert total == want.count()

@@ -67,7 +67,7 @@ def tracking_rejects(spark: SparkSession, base: str) -> DataFrame:
     return tracking_reject_reasons(route_events(messages(spark, base))).distinct()
 
 
-def _blank_to_default(v: Column) -> Column:
+def blank_to_default(v: Column) -> Column:
     return F.when((v == "") | (F.lower(v) == "null"), F.lit(BLANK_KEY)).otherwise(v)
 
 
@@ -80,7 +80,7 @@ def upsert_events(routed: DataFrame, now: Column | None = None) -> DataFrame:
         ok = ok & F.col(k).isNotNull()
     rows = routed.where(ok)
     for k in ROUTE_KEY:
-        rows = rows.withColumn(k, _blank_to_default(F.col(k)))
+        rows = rows.withColumn(k, blank_to_default(F.col(k)))
     values = [c for c in ROUTE_COLUMNS if c not in ROUTE_KEY]
     latest = rows.groupBy("target", *ROUTE_KEY).agg(*[
         F.max_by(F.col(c), F.when(F.col(f"has_{c}"), F.col("msg_offset"))).alias(c)
@@ -113,6 +113,15 @@ def _get(name: str) -> Column:
 def wide_cells(df: DataFrame) -> DataFrame:
     """Tracking events as wide-row cells (target, row_key, family, qualifier, value):
     row key ``playerid_yyyyMMddHHmmss_clicktype``; later offsets overwrite."""
+    cells = wide_cells_with_offsets(df)
+    latest = latest_per_key(cells, ["target", "row_key", "family", "qualifier"],
+                            ["msg_offset", "pos"], ["value"])
+    return latest.select("target", "row_key", "family", "qualifier", "value")
+
+
+def wide_cells_with_offsets(df: DataFrame) -> DataFrame:
+    """Every cell a message writes, with the offset and field position that order
+    the writes (the input of the keyed upsert)."""
     d = lowered(df)
     target = _get("tablename")
     collected = parse_text_time(_get("collecttime"))
@@ -127,9 +136,7 @@ def wide_cells(df: DataFrame) -> DataFrame:
     cells = cells.where(F.col("e.key") != "tablename").select(
         "target", "row_key", F.lit(CELL_FAMILY).alias("family"),
         F.col("e.key").alias("qualifier"), F.col("e.value").alias("value"), "msg_offset", "pos")
-    latest = latest_per_key(cells, ["target", "row_key", "family", "qualifier"],
-                            ["msg_offset", "pos"], ["value"])
-    return latest.select("target", "row_key", "family", "qualifier", "value")
+    return cells
 
 
 def tracking_wide_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -164,7 +164,7 @@ def route_tracking_stream(spark: SparkSession, base: str, out: str,
                 ok = ok & F.col(k).isNotNull()
             rows = routed.where(ok)
             for k in key:
-                rows = rows.withColumn(k, tracking._blank_to_default(F.col(k)))
+                rows = rows.withColumn(k, tracking.blank_to_default(F.col(k)))
             values = [c for c in tracking.ROUTE_COLUMNS if c not in key]
             cells = rows.select("target", *key, "msg_offset", F.explode(F.array(*[
                 F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"),
