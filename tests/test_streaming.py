@@ -147,7 +147,23 @@ def test_keyed_streams_match_batch(spark):
     want = trk.tracking_wide_rows(spark, base)
     total = 0
     for (target,) in want.select("target").distinct().collect():
-        rows = KeyedTable(spark, os.path.join(out, keyed_jobs._folder(target)),
+        rows = KeyedTable(spark, os.path.join(out, keyed_jobs.table_folder(target)),
                           ["row_key", "family", "qualifier"], ["msg_offset", "pos"]).read()
         total += rows.count()
     assert total == want.count()
+
+
+def test_purchase_path_stream_equals_batch(spark):
+    from tidecast.plans.actions import purchase_path_alerts
+    from tidecast.streaming.paths import run_purchase_paths
+    base = sf_dir("sf0.01")
+    out, ckpt = _fresh("paths"), _fresh("paths-ckpt")
+    for q in run_purchase_paths(spark, base, out, checkpoint=ckpt):
+        jobs.run_available(q)
+    got = {r.purchase_seq: json.loads(r.value)
+           for r in spark.read.json(os.path.join(out, "alerts")).collect()}
+    want = {r.purchase_seq: (r.purchase_path_length, dict(r.event_type_counts))
+            for r in purchase_path_alerts(spark, base).collect()}
+    assert {k: (v["purchasePathLength"], v["eventTypeCounts"]) for k, v in got.items()} == want
+    rejects = spark.read.parquet(os.path.join(out, "rejects")).count()
+    assert rejects == actions.rejected_actions(actions.actions(spark, base)).count()

@@ -96,7 +96,7 @@ def asof_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], fact_tim
     # an open interval), a scalar subquery over the small side. Facts past it are
     # clamped into its bucket, where only the open intervals can still hold them.
     horizon = v.agg(F.max(F.coalesce(F.col(to), F.col(frm))).alias("_h")).scalar()
-    last_ms = F.least(F.coalesce(F.col(to) - 1, horizon), horizon)
+    last_ms = F.least(F.col(to) - 1, horizon)
     b = "_asof_bucket"
     v = v.withColumn(b, F.explode(F.sequence(floor_ms(F.col(frm), bucket),
                                              floor_ms(F.greatest(last_ms, F.col(frm)), bucket),

@@ -36,7 +36,7 @@ def stream_table(spark: SparkSession, base: str, name: str,
             .option("pathGlobFilter", f"{name}.parquet").parquet(base))
 
 
-def _checkpoint(spark: SparkSession, job: str, checkpoint: str | None) -> str:
+def checkpoint_path(spark: SparkSession, job: str, checkpoint: str | None) -> str:
     return checkpoint or os.path.join(checkpoint_root(spark), "streams", job)
 
 
@@ -81,7 +81,7 @@ def publish_pv_uv(spark: SparkSession, base: str, out: str, jdbc_url: str | None
 
     stream = pv_uv_stream(stream_table(spark, base, "page_views"))
     return (stream.writeStream.outputMode("update").foreachBatch(publish)
-            .option("checkpointLocation", _checkpoint(spark, "pv_uv_publish", checkpoint))
+            .option("checkpointLocation", checkpoint_path(spark, "pv_uv_publish", checkpoint))
             .start())
 
 
@@ -95,7 +95,7 @@ def dedup_stream(spark: SparkSession, base: str, out: str,
         "event_time", "10 seconds")
     firsts = views.dropDuplicatesWithinWatermark(["event_type", "user_id", "platform", "ts"])
     return (firsts.drop("event_time").writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", _checkpoint(spark, "dedup_views", checkpoint)).start())
+            .option("checkpointLocation", checkpoint_path(spark, "dedup_views", checkpoint)).start())
 
 
 # --- CDC and tracking events into keyed tables --------------------------------------
@@ -126,7 +126,7 @@ def apply_cdc_stream(spark: SparkSession, base: str, out: str,
 
     stream = stream_table(spark, base, "cdc_messages")
     return (stream.writeStream.foreachBatch(apply)
-            .option("checkpointLocation", _checkpoint(spark, "cdc_apply", checkpoint)).start())
+            .option("checkpointLocation", checkpoint_path(spark, "cdc_apply", checkpoint)).start())
 
 
 def read_cdc_tables(spark: SparkSession, out: str) -> DataFrame | None:
@@ -179,7 +179,7 @@ def route_tracking_stream(spark: SparkSession, base: str, out: str,
 
     stream = stream_table(spark, base, "tracking_messages")
     return (stream.writeStream.foreachBatch(apply)
-            .option("checkpointLocation", _checkpoint(spark, "tracking_route", checkpoint)).start())
+            .option("checkpointLocation", checkpoint_path(spark, "tracking_route", checkpoint)).start())
 
 
 # --- Topic relay --------------------------------------------------------------------
@@ -195,7 +195,7 @@ def relay_actions(spark: SparkSession, base: str, topic: str,
     """
     records = actions.relay_records(stream_table(spark, base, "user_actions"))
     return (records.writeStream.format("json").option("path", topic)
-            .option("checkpointLocation", _checkpoint(spark, "action_relay", checkpoint)).start())
+            .option("checkpointLocation", checkpoint_path(spark, "action_relay", checkpoint)).start())
 
 
 def read_topic(spark: SparkSession, topic: str) -> DataFrame:
@@ -218,5 +218,5 @@ def word_count_stream(spark: SparkSession, lines_path: str, out: str,
         text.write.mode("overwrite").text(out)
 
     return (counts.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", _checkpoint(spark, "word_count", checkpoint)).start())
+            .option("checkpointLocation", checkpoint_path(spark, "word_count", checkpoint)).start())
 

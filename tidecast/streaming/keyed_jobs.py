@@ -18,7 +18,7 @@ from tidecast.operators.joins import asof_join
 from tidecast.operators.rank import top_n
 from tidecast.plans import actions, orders, tracking
 from tidecast.sources.keyed import KeyedTable
-from tidecast.streaming.jobs import _checkpoint, stream_table
+from tidecast.streaming.jobs import checkpoint_path, stream_table
 
 ORDER_COLS = ["seq", "order_id", "goods_id", "order_time"]
 
@@ -68,7 +68,7 @@ def enrich_orders_stream(spark: SparkSession, base: str, out: str,
             batch.unpersist()
 
     return (_tagged_orders_and_goods(spark, base).writeStream.foreachBatch(apply)
-            .option("checkpointLocation", _checkpoint(spark, "order_goods_names", checkpoint))
+            .option("checkpointLocation", checkpoint_path(spark, "order_goods_names", checkpoint))
             .start())
 
 
@@ -83,7 +83,7 @@ def city_dim_stream(spark: SparkSession, base: str, out: str,
         table.upsert(rows.select("city_id", "last_loaded_at", "city_desc"), batch_id)
 
     return (stream_table(spark, base, "city_loads").writeStream.foreachBatch(apply)
-            .option("checkpointLocation", _checkpoint(spark, "city_dim", checkpoint)).start())
+            .option("checkpointLocation", checkpoint_path(spark, "city_dim", checkpoint)).start())
 
 
 def product_latest_stream(spark: SparkSession, base: str, out: str,
@@ -102,7 +102,7 @@ def product_latest_stream(spark: SparkSession, base: str, out: str,
         table.upsert(rows, batch_id)
 
     return (counts.writeStream.outputMode("update").foreachBatch(apply)
-            .option("checkpointLocation", _checkpoint(spark, "product_latest", checkpoint)).start())
+            .option("checkpointLocation", checkpoint_path(spark, "product_latest", checkpoint)).start())
 
 
 def city_top3_stream(spark: SparkSession, base: str, out: str,
@@ -131,7 +131,7 @@ def city_top3_stream(spark: SparkSession, base: str, out: str,
             changed.unpersist()
 
     return (sales.writeStream.outputMode("update").foreachBatch(apply)
-            .option("checkpointLocation", _checkpoint(spark, "city_top3", checkpoint)).start())
+            .option("checkpointLocation", checkpoint_path(spark, "city_top3", checkpoint)).start())
 
 
 def wide_rows_stream(spark: SparkSession, base: str, out: str,
@@ -143,17 +143,17 @@ def wide_rows_stream(spark: SparkSession, base: str, out: str,
         cells = tracking.wide_cells_with_offsets(batch).persist()
         try:
             for (target,) in cells.select("target").distinct().collect():
-                table = KeyedTable(spark, os.path.join(out, _folder(target)),
+                table = KeyedTable(spark, os.path.join(out, table_folder(target)),
                                    ["row_key", "family", "qualifier"], ["msg_offset", "pos"])
                 table.upsert(cells.where(F.col("target") == target).drop("target"), batch_id)
         finally:
             cells.unpersist()
 
     return (stream_table(spark, base, "tracking_messages").writeStream.foreachBatch(apply)
-            .option("checkpointLocation", _checkpoint(spark, "wide_rows", checkpoint)).start())
+            .option("checkpointLocation", checkpoint_path(spark, "wide_rows", checkpoint)).start())
 
 
-def _folder(target: str) -> str:
+def table_folder(target: str) -> str:
     """A folder name for a target table (any text): safe characters kept, others hex."""
     return "".join(c if c.isalnum() or c in "._-" else f"%{ord(c):02x}" for c in target)
 
