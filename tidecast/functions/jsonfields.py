@@ -8,7 +8,7 @@ NULL map, which is how the jobs tell rejects apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAP_SCHEMA = "map<string,string>"
@@ -19,6 +19,18 @@ def parse_object(message: Column | str) -> Column:
     return F.from_json(message, MAP_SCHEMA)
 
 
+def with_parsed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add parsed columns computed exactly once per row.
+
+    Filters on parsed fields would otherwise be pushed below the projection and
+    re-evaluate the parse (and on a small input, below the spread over cores).
+    Emitting the parsed values through a one-element ``inline`` makes them
+    generator output, which filters cannot be pushed under.
+    """
+    packed = F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))
+    return df.select("*", F.inline(packed))
+
+
 def _entries_named(parsed: Column, name: str) -> Column:
     return F.filter(F.map_entries(parsed), lambda e: F.lower(e["key"]) == F.lit(name))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.jsonfields import parse_object
+from tidecast.functions.jsonfields import parse_object, with_parsed
 from tidecast.functions.times import floor_ms
 from tidecast.operators.joins import latest_per_key
 from tidecast.sources.tables import read_table
@@ -30,7 +30,7 @@ def messages(spark: SparkSession, base: str) -> DataFrame:
 def route_changes(df: DataFrame) -> DataFrame:
     """Unpack envelopes: ``is_json``, ``target`` (shards folded), ``op`` (lower case),
     ``ts``, ``id`` and ``data`` (a string map)."""
-    env = df.withColumn("_env", parse_object("message"))
+    env = with_parsed(df, {"_env": parse_object("message")})
     table = F.col("_env")["table"]
     data = F.from_json(F.col("_env")["data"], "map<string,string>")
     return env.select(

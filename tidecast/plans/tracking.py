@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.jsonfields import fields_ci, parse_object
+from tidecast.functions.jsonfields import fields_ci, parse_object, with_parsed
 from tidecast.functions.times import TEXT_TIME, format_utc, parse_text_time
 from tidecast.operators.joins import latest_per_key
 from tidecast.operators.rank import top_n
@@ -38,8 +38,8 @@ def messages(spark: SparkSession, base: str) -> DataFrame:
 def route_events(df: DataFrame) -> DataFrame:
     """Parse each message and pick its target; adds ``is_json``, ``target``, and for
     each target column ``c``: ``c`` (value text) and ``has_c`` (field present)."""
-    d = df.withColumn("_m", parse_object("message"))
-    d = d.withColumn("_f", fields_ci(F.col("message"), ROUTE_COLUMNS))
+    d = with_parsed(df, {"_m": parse_object("message"),
+                         "_f": fields_ci(F.col("message"), ROUTE_COLUMNS)})
     cols = [F.col("_m").isNotNull().alias("is_json"),
             F.try_element_at(F.col("_m"), F.lit("tableName")).alias("target")]
     for c in ROUTE_COLUMNS:
@@ -102,7 +102,7 @@ def tracking_route_upsert(spark: SparkSession, base: str) -> DataFrame:
 def lowered(df: DataFrame) -> DataFrame:
     """Messages lower-cased whole (names and values), then parsed: ``m`` map, NULL if
     not JSON."""
-    return df.withColumn("m", parse_object(F.lower(F.col("message"))))
+    return with_parsed(df, {"m": parse_object(F.lower(F.col("message")))})
 
 
 def _get(name: str) -> Column:
@@ -197,7 +197,7 @@ def top_players_per_table(spark: SparkSession, base: str) -> DataFrame:
 
 def tracking_param_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Counts of comma-separated ``param`` tokens, as written and lower-cased."""
-    d = messages(spark, base).withColumn("_m", parse_object("message"))
+    d = with_parsed(messages(spark, base), {"_m": parse_object("message")})
     param = F.try_element_at(F.col("_m"), F.lit("param"))
     tokens = d.select(F.explode(F.filter(F.split(param, ","), lambda t: t != "")).alias("t"))
     both = tokens.select(F.explode(F.array(
