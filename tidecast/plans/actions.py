@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.jsonfields import parse_object
+from tidecast.functions.jsonfields import parse_object, with_parsed
 from tidecast.functions.times import epoch_ms, ms_to_timestamp, text_to_epoch_ms, utc_day
 from tidecast.operators.joins import asof_join
 from tidecast.operators.rank import top_distinct_values
@@ -78,10 +78,10 @@ def action_topic_relay(spark: SparkSession, base: str) -> DataFrame:
 
 def product_views(df: DataFrame) -> DataFrame:
     """VIEW_PRODUCT rows with a decodable payload naming a product, timed by arrival."""
-    product, _price, _amount, _reject = decode_payload(F.col("data"))
-    views = df.where(F.col("event_type") == "VIEW_PRODUCT").select(
-        product.alias("product_id"), epoch_ms("arrived_at").alias("arrived_ms"))
-    return views.where(F.col("product_id").isNotNull())
+    views = df.where(F.col("event_type") == "VIEW_PRODUCT")
+    views = with_parsed(views, {"product_id": decode_payload(F.col("data"))[0]})
+    return views.where(F.col("product_id").isNotNull()).select(
+        "product_id", epoch_ms("arrived_at").alias("arrived_ms"))
 
 
 def sliding_view_counts(df: DataFrame) -> DataFrame:
