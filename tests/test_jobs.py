@@ -265,3 +265,12 @@ def test_wide_row_key_and_cells(spark):
     assert {r.row_key for r in cells} == {"1000001_20191210142808_20001.3.1.1.7"}
     assert len(cells) == 9
     assert {r.qualifier: r.value for r in cells}["serverversion"] == "tyf"
+
+
+def test_pv_uv_updates_mark_final(spark):
+    base = sf_dir("sf0.01")
+    ups = page_views.pv_uv_update_stream(spark, base)
+    finals = {(r.event_type, r.window_start): (r.pv, r.uv) for r in ups.where("is_final").collect()}
+    windows = {(r.event_type, r.window_start): (r.pv, r.uv)
+               for r in page_views.pv_uv_window_publish(spark, base).collect()}
+    assert finals == windows

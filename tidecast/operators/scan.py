@@ -56,13 +56,15 @@ def _join_carry(d: DataFrame, carries: DataFrame, keys: list[str], blk: str) ->
 
 def running_many(df: DataFrame, keys: Sequence[str], order: str,
                  specs: Sequence[tuple[str | Column, str, str]], inclusive: bool = True,
-                 block: int = DEFAULT_BLOCK) -> DataFrame:
+                 block: int = DEFAULT_BLOCK, last_flag: str | None = None) -> DataFrame:
     """Add one running aggregate per ``(value, out, how)`` in ``specs``: the ``how``
     (sum, count, max, min) of ``value`` over the rows of the same key up to this
     row in ``order`` (``inclusive``) or strictly before it.
 
     With no keys the scan runs over the whole table, still split into blocks.
-    Sums and counts of nothing are 0; a max or min of nothing is NULL.
+    Sums and counts of nothing are 0; a max or min of nothing is NULL. With
+    ``last_flag``, that column marks each key's last row (from the block totals,
+    without another pass over the rows).
     """
     keys = list(keys)
     blk = "_scan_blk"
@@ -75,13 +77,22 @@ def running_many(df: DataFrame, keys: Sequence[str], order: str,
         d = d.withColumn(f"_scan_v{i}", value)
         d = d.withColumn(f"_scan_in{i}", _PARTIAL[how](f"_scan_v{i}").over(w_in))
         totals_aggs.append(_PARTIAL[how](f"_scan_v{i}").alias(f"_scan_tot{i}"))
+    if last_flag:
+        totals_aggs.append(F.max(order).alias("_scan_blk_last"))
     totals = d.groupBy(*keys, blk).agg(*totals_aggs)
     w_blocks = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     for i, (_value, _out, how) in enumerate(specs):
         carry_cols.append(_MERGE[how](f"_scan_tot{i}").over(w_blocks).alias(f"_scan_carry{i}"))
+    if last_flag:
+        whole = Window.partitionBy(*keys).orderBy(blk).rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing)
+        carry_cols.append(F.max("_scan_blk_last").over(whole).alias("_scan_key_last"))
     carries = totals.select(*keys, blk, *carry_cols)
     joined = _join_carry(d, carries, keys, blk)
     drops = [blk]
+    if last_flag:
+        joined = joined.withColumn(last_flag, F.col(order) == F.col("_scan_key_last"))
+        drops.append("_scan_key_last")
     for i, (_value, out, how) in enumerate(specs):
         joined = joined.withColumn(out, _combine(how, F.col(f"_scan_carry{i}"), F.col(f"_scan_in{i}")))
         drops += [f"_scan_v{i}", f"_scan_in{i}", f"_scan_carry{i}"]

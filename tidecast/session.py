@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Every job reads and writes times in UTC: text times are UTC, dates are UTC
 # dates and metric bounds are printed in UTC.
@@ -56,6 +56,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    For an intermediate result that several branches of a plan read: it is
+    computed once instead of once per branch, and a lost executor is recovered
+    from the files instead of by recomputing the whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the checkpoint root for a job's intermediate table."""
     import uuid
