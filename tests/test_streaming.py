@@ -167,3 +167,43 @@ def test_purchase_path_stream_equals_batch(spark):
     assert {k: (v["purchasePathLength"], v["eventTypeCounts"]) for k, v in got.items()} == want
     rejects = spark.read.parquet(os.path.join(out, "rejects")).count()
     assert rejects == actions.rejected_actions(actions.actions(spark, base)).count()
+
+
+def test_tracking_stream_matches_batch_upsert(spark):
+    from tidecast.plans import tracking as trk
+    base = sf_dir("sf0.001")
+    out = _fresh("track")
+    jobs.run_available(jobs.route_tracking_stream(spark, base, out, checkpoint=_fresh("tr")))
+    key = ["playerid", "collecttime", "clicktype"]
+    batch = trk.tracking_route_upsert(spark, base)
+    for target in trk.ROUTE_TARGETS:
+        cells = KeyedTable(spark, os.path.join(out, target), [*key, "column_name"],
+                           ["msg_offset"]).read()
+        want = batch.where(F.col("target") == target)
+        if cells is None:
+            assert want.count() == 0
+            continue
+        got = {(r.playerid, r.collecttime, r.clicktype, r.column_name): r.value
+               for r in cells.collect()}
+        for r in want.collect():
+            for c in ["appid", "id", "devicecode", "serverversion", "os", "param"]:
+                assert got.get((r.playerid, r.collecttime, r.clicktype, c)) == r[c]
+
+
+def test_decode_and_coldest_streams(spark):
+    from tidecast.plans import sensors
+    base = sf_dir("sf0.001")
+    out = _fresh("decode")
+    jobs.run_available(jobs.decode_actions_stream(spark, base, out, checkpoint=_fresh("d")))
+    decoded = actions.decode_actions(actions.actions(spark, base))
+    assert spark.read.parquet(os.path.join(out, "rejects")).count() == \
+        decoded.where("is_reject").count()
+    assert spark.read.parquet(os.path.join(out, "rows")).count() == \
+        decoded.where("not is_reject").count()
+    out = _fresh("cold")
+    jobs.run_available(jobs.coldest_stream(spark, base, out, checkpoint=_fresh("c")))
+    got = KeyedTable(spark, out, ["sensor_id", "window_start"], ["batch_seq"]).read()
+    batch = sensors.sensor_coldest_with_lateness(spark, base)
+    # One micro-batch sees every reading, so it keeps the windows the row-exact job keeps.
+    assert batch.select("sensor_id", "window_start").exceptAll(
+        got.select("sensor_id", "window_start")).count() == 0
