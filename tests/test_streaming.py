@@ -207,3 +207,20 @@ def test_decode_and_coldest_streams(spark):
     # One micro-batch sees every reading, so it keeps the windows the row-exact job keeps.
     assert batch.select("sensor_id", "window_start").exceptAll(
         got.select("sensor_id", "window_start")).count() == 0
+
+
+def test_fx_stream_holds_payments_until_watermark(spark):
+    from tidecast.plans.payments import fx_asof_conversion
+    from tidecast.streaming.asof import convert_stream
+    base = sf_dir("sf0.001")
+    out = _fresh("fx")
+    jobs.run_available(convert_stream(spark, base, out, checkpoint=_fresh("fxc")))
+    got = spark.read.parquet(os.path.join(out, "converted")).drop("batch")
+    held = spark.read.parquet(os.path.join(out, "_held")).select("payment_id")
+    want = fx_asof_conversion(spark, base)
+    # Converted rows equal the batch job's rows for the same payments ...
+    assert got.exceptAll(want).count() == 0
+    # ... and every payment the batch job converts is either converted or still held.
+    missing = want.select("payment_id").exceptAll(got.select("payment_id"))
+    assert missing.exceptAll(held).count() == 0
+    assert held.count() > 0

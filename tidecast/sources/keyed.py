@@ -83,7 +83,8 @@ class KeyedTable:
             existing = self.spark.read.schema(changes.schema).parquet(*current)
             merged_input = existing.select(*changes.columns).unionByName(merged_input)
         value_cols = [c for c in cols if c not in self.order]
-        merged = latest_per_key(merged_input, self.keys, self.order, [*self.order, *value_cols])
+        order_cols = [c for c in self.order if c not in self.keys]
+        merged = latest_per_key(merged_input, self.keys, self.order, [*order_cols, *value_cols])
         merged = merged.withColumn("bucket", bucket)
         out = os.path.join(self.path, "data", f"batch={batch_id}")
         if touched:
