@@ -274,3 +274,27 @@ def test_pv_uv_updates_mark_final(spark):
     windows = {(r.event_type, r.window_start): (r.pv, r.uv)
                for r in page_views.pv_uv_window_publish(spark, base).collect()}
     assert finals == windows
+
+
+def test_person_totals_file_job(spark):
+    base = sf_dir("sf0.01")
+    src = os.path.join(tempfile.mkdtemp(prefix="tidecast-lines-"), "lines")
+    registry.lines(spark, base).select(F.col("line").alias("value")).write.text(src)
+    out = os.path.join(tempfile.mkdtemp(prefix="tidecast-totals-"), "totals")
+    rejected = registry.run_person_age_totals(spark, src, out)
+    assert len([f for f in os.listdir(out) if f.endswith(".csv")]) == 1
+    back = read_csv(spark, out, "name string, total_age long")
+    want = registry.person_age_totals_csv(spark, base)
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    all_lines = registry.lines(spark, base)
+    assert rejected == registry.decode_person(all_lines).where("is_reject").count() > 0
+
+
+def test_cdc_snapshot_written_per_target(spark):
+    base = sf_dir("sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="tidecast-snap-"), "tables")
+    cdc.write_snapshot(spark, base, out)
+    back = spark.read.parquet(out).where("target is not null").select(
+        "target", "id", "column_name", "value")
+    want = cdc.cdc_snapshot_with_deletes(spark, base)
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0

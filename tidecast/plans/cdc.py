@@ -96,6 +96,21 @@ def apply_changes(routed: DataFrame, honour_deletes: bool = False) -> DataFrame:
     return apply_cells(cells).select("target", "id", "column_name", "value")
 
 
+def write_target_tables(cells: DataFrame, out: str) -> None:
+    """Write (target, id, column_name, value) cells as one table per target
+    (``out/target=<name>``), rows sorted by id within each file."""
+    (cells.repartition("target", "id").sortWithinPartitions("target", "id")
+     .write.mode("overwrite").partitionBy("target").parquet(out))
+
+
+def write_snapshot(spark: SparkSession, base: str, out: str) -> None:
+    """The snapshot job: current target tables with deletes honoured, plus the
+    quarantined messages with their offsets in ``out/_quarantine``."""
+    routed = route_changes(messages(spark, base))
+    write_target_tables(apply_changes(routed, honour_deletes=True), out)
+    cdc_rejects(routed).write.mode("overwrite").parquet(f"{out}/_quarantine")
+
+
 def cdc_apply_to_tables(spark: SparkSession, base: str) -> DataFrame:
     """Inserts and updates become upserts; deletes are ignored on purpose."""
     return apply_changes(route_changes(messages(spark, base)))

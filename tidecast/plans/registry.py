@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.idnumber import invalid_reason, upgrade_to_18
 from tidecast.operators.lateral import lateral_split
+from tidecast.sources.files import read_lines, write_csv
 from tidecast.sources.jdbc import EMBEDDED_DRIVER, EMBEDDED_URL, new_table_name, read_jdbc, write_jdbc
 from tidecast.sources.tables import read_table
 
@@ -117,6 +118,19 @@ def person_jdbc_load(spark: SparkSession, base: str) -> DataFrame:
     return load_people(spark, person_rows(lines(spark, base)))
 
 
+def run_person_age_totals(spark: SparkSession, lines_path: str, out_path: str) -> int:
+    """The file job: read registry text lines, keep the records that load under the
+    declared layout (exactly four fields, integer age), write the totals per name as
+    one headerless CSV file (overwriting) and return the number of rejected lines."""
+    records = decode_person(read_lines(spark, lines_path).withColumnRenamed("value", "line"))
+    records = records.persist()
+    try:
+        write_csv(age_totals(records), out_path, num_files=1)
+        return records.where("is_reject").count()
+    finally:
+        records.unpersist()
+
+
 # --- Lateral split ----------------------------------------------------------------
 
 def packed_name_age(df: DataFrame) -> DataFrame:
