@@ -31,22 +31,19 @@ def with_parsed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(packed))
 
 
-def _entries_named(parsed: Column, name: str) -> Column:
-    return F.filter(F.map_entries(parsed), lambda e: F.lower(e["key"]) == F.lit(name))
 
 
-def has_field_ci(parsed: Column, name: str) -> Column:
-    """True when a field with this lower-case name exists, whatever its case."""
-    return F.size(_entries_named(parsed, name)) > 0
 
 
-def field_ci(parsed: Column, name: str) -> Column:
-    """Value of the field whose lower-cased name is ``name``; the last one wins
-    when several spellings are present."""
-    return F.try_element_at(_entries_named(parsed, name), F.lit(-1))["value"]
 
 
-def fields_ci(message: Column, names: list[str]) -> Column:
+def lower_keys_of(message: Column) -> Column:
+    """The names of a JSON object's fields, lower-cased, in message order."""
+    return F.map_keys(parse_object(F.lower(message)))
+
+
+def fields_ci(message: Column, names: list[str], parsed: Column | None = None,
+              lowered_keys: Column | None = None) -> Column:
     """Several fields of a JSON object at once, names matched without case.
 
     The text is parsed as written (for the values) and lower-cased (for the
@@ -54,10 +51,11 @@ def fields_ci(message: Column, names: list[str]) -> Column:
     among the lower-cased keys picks its value. ``array_position`` stays inside
     generated code, unlike a lambda over the entries. Returns a struct with each
     name's value (the first spelling wins) and a ``has_<name>`` flag that tells an
-    absent field from a JSON null.
+    absent field from a JSON null. ``parsed`` (from :func:`parse_object`) and
+    ``lowered_keys`` (from :func:`lower_keys_of`) reuse parses made already.
     """
-    values = F.map_values(parse_object(message))
-    keys = F.map_keys(parse_object(F.lower(message)))
+    values = F.map_values(parsed if parsed is not None else parse_object(message))
+    keys = lowered_keys if lowered_keys is not None else lower_keys_of(message)
     cols = []
     flags = []
     for n in names:
@@ -66,10 +64,3 @@ def fields_ci(message: Column, names: list[str]) -> Column:
         cols.append(F.when(found, F.try_element_at(values, at.cast("int"))).alias(n))
         flags.append(found.alias(f"has_{n}"))
     return F.struct(*cols, *flags)
-
-
-def lower_keys(parsed: Column) -> Column:
-    """The entries as ``array<struct<key,value,pos>>`` with lower-cased keys, in
-    message order; callers de-duplicate by ``pos`` (later wins)."""
-    return F.transform(F.map_entries(parsed), lambda e, i: F.struct(
-        F.lower(e["key"]).alias("key"), e["value"].alias("value"), i.alias("pos")))

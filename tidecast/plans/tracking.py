@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.jsonfields import fields_ci, parse_object, with_parsed
+from tidecast.functions.jsonfields import fields_ci, lower_keys_of, parse_object, with_parsed
 from tidecast.functions.times import TEXT_TIME, format_utc, parse_text_time
 from tidecast.operators.joins import latest_per_key
 from tidecast.operators.rank import top_n
@@ -38,8 +38,9 @@ def messages(spark: SparkSession, base: str) -> DataFrame:
 def route_events(df: DataFrame) -> DataFrame:
     """Parse each message and pick its target; adds ``is_json``, ``target``, and for
     each target column ``c``: ``c`` (value text) and ``has_c`` (field present)."""
-    d = with_parsed(df, {"_m": parse_object("message"),
-                         "_f": fields_ci(F.col("message"), ROUTE_COLUMNS)})
+    d = with_parsed(df, {"_m": parse_object("message"), "_lk": lower_keys_of(F.col("message"))})
+    d = d.withColumn("_f", fields_ci(F.col("message"), ROUTE_COLUMNS, parsed=F.col("_m"),
+                                     lowered_keys=F.col("_lk")))
     cols = [F.col("_m").isNotNull().alias("is_json"),
             F.try_element_at(F.col("_m"), F.lit("tableName")).alias("target")]
     for c in ROUTE_COLUMNS:
