@@ -53,10 +53,11 @@ def test_asof_join_matches_brute_force(spark):
     for i, k, t in facts:
         cands = [(vt, s, v) for kk, vt, s, v in vers if kk == k and vt <= t]
         expect.append((i, max(cands)[2] if cands else None))
-    out = asof_join(spark.createDataFrame(facts, "id int, k string, t long"),
-                    spark.createDataFrame(vers, "k string, vt long, seq int, v string"),
-                    ["k"], "t", "vt", ["v"], tiebreak="seq", bucket=37)
-    assert rows(out, "id", "v") == sorted(expect, key=lambda r: r[0])
+    for small in (None, 0):  # plain window, then the blocked scan for large version tables
+        out = asof_join(spark.createDataFrame(facts, "id int, k string, t long"),
+                        spark.createDataFrame(vers, "k string, vt long, seq int, v string"),
+                        ["k"], "t", "vt", ["v"], tiebreak="seq", bucket=37, small_versions=small)
+        assert rows(out, "id", "v") == sorted(expect, key=lambda r: r[0])
 
 
 def test_lookup_miss_rules(spark):

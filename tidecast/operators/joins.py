@@ -11,8 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tidecast.functions.times import floor_ms
+from tidecast.operators.scan import previous
 
 # A dimension with at most this many rows is broadcast to every task; beyond it
 # the join shuffles both sides (and adaptive execution may still broadcast it
@@ -21,6 +23,9 @@ BROADCAST_ROWS = 2_000_000
 
 DAY_MS = 86_400_000
 
+# Version tables up to this many rows get their intervals from a plain window.
+SMALL_VERSIONS = 1_000_000
+
 
 def size_checked(dim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast only when a count proves it small."""
@@ -58,7 +63,7 @@ def lookup(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left
 def asof_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], fact_time: str,
               version_time: str, payload: Sequence[str], tiebreak: str | None = None,
               how: str = "left", ttl: int | None = None,
-              bucket: int = DAY_MS) -> DataFrame:
+              bucket: int = DAY_MS, small_versions: int | None = None) -> DataFrame:
     """Join each fact to the latest version of its key with ``version_time <= fact_time``.
 
     Times are integral (epoch ms). Versions at the same time keep the one with the
@@ -67,8 +72,8 @@ def asof_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], fact_tim
     payload) or ``inner`` (a miss drops the fact). Adds ``payload`` columns and
     ``version_time``.
 
-    Plan: each version becomes a validity interval ``[from, to)`` via ``lead``
-    over the versions of its key (a window over the small side only). Intervals
+    Plan: each version becomes a validity interval ``[from, to)`` ending at the
+    key's next version (a blocked scan over the version side only). Intervals
     are cut into time buckets up to the versions' horizon and joined to facts on
     ``(key, bucket)`` with the interval as a residual filter; facts past the
     horizon fall into its bucket. A hot key spreads over its buckets, the probe
@@ -87,15 +92,27 @@ def asof_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], fact_tim
     else:
         v = v.dropDuplicates([*on, version_time])
     frm, to = "_asof_from", "_asof_to"
-    w = Window.partitionBy(*on).orderBy(version_time)
-    v = v.withColumn(frm, F.col(version_time)).withColumn(to, F.lead(version_time).over(w))
+    v = v.withColumn(frm, F.col(version_time))
+    # The next version of the key ends this one. A version table proven small is
+    # windowed directly (no key can hold more rows than the bound); a larger one
+    # uses the blocked scan in descending time, so a key with very many versions
+    # is not sorted in one task.
+    bound = SMALL_VERSIONS if small_versions is None else small_versions
+    if versions.limit(bound + 1).count() <= bound:  # the raw rows bound the distinct ones
+        v = v.withColumn(to, F.lead(frm).over(Window.partitionBy(*on).orderBy(frm)))
+    else:
+        v = v.withColumn("_asof_desc", -F.col(version_time))
+        v = previous(v, on, "_asof_desc", [frm], prefix="_asof_next_")
+        v = v.withColumnRenamed(f"_asof_next_{frm}", to).drop("_asof_desc", "_asof_next_exists")
     if ttl is not None:
         v = v.withColumn(to, F.least(F.col(to), F.col(frm) + F.lit(ttl)))
 
-    # Buckets run up to the versions' horizon (the latest interval end, or start of
-    # an open interval), a scalar subquery over the small side. Facts past it are
-    # clamped into its bucket, where only the open intervals can still hold them.
-    horizon = v.agg(F.max(F.coalesce(F.col(to), F.col(frm))).alias("_h")).scalar()
+    # Buckets run up to the versions' horizon: every interval ends by the latest
+    # version time (plus the ttl), a scalar subquery over the raw version rows.
+    # Facts past it are clamped into its bucket, where only the open intervals
+    # (and those still inside their ttl) can hold them.
+    horizon = versions.agg((F.max(F.col(version_time)) + F.lit(ttl or 0)).cast("long")
+                           .alias("_h")).scalar()
     last_ms = F.least(F.col(to) - 1, horizon)
     b = "_asof_bucket"
     v = v.withColumn(b, F.explode(F.sequence(floor_ms(F.col(frm), bucket),
@@ -103,11 +120,17 @@ def asof_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], fact_tim
                                              F.lit(bucket).cast("long"))))
     v = v.drop(version_time)
 
+    # One pass over the facts. Facts without a key or time cannot match; their
+    # bucket is a hash of the row, so they spread over partitions instead of all
+    # hashing to the NULL key.
+    atomic = [f.name for f in facts.schema.fields
+              if not isinstance(f.dataType, (MapType, ArrayType, StructType))]
+    spread = F.xxhash64(*[F.col(c) for c in atomic]) if atomic else F.lit(0).cast("long")
     has_key = F.col(fact_time).isNotNull()
     for k in on:
         has_key = has_key & F.col(k).isNotNull()
-    keyed = facts.where(has_key).withColumn(
-        b, F.least(floor_ms(fact_time, bucket), floor_ms(horizon, bucket)))
+    keyed = facts.withColumn(b, F.when(
+        has_key, F.least(floor_ms(fact_time, bucket), floor_ms(horizon, bucket))).otherwise(spread))
     fa, va = keyed.alias("_f"), v.alias("_v")
 
     def f(c: str) -> Column:
@@ -121,14 +144,7 @@ def asof_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], fact_tim
     joined = fa.join(va, on=cond, how=how)
     cols = [f(c).alias(c) for c in facts.columns] + [g(p).alias(p) for p in payload] + [
         g(frm).alias(version_time)]
-    matched = joined.select(*cols)
-    if how == "inner":
-        return matched
-    unkeyed = facts.where(~has_key)
-    for p in payload:
-        unkeyed = unkeyed.withColumn(p, F.lit(None).cast(v.schema[p].dataType))
-    unkeyed = unkeyed.withColumn(version_time, F.lit(None).cast("long"))
-    return matched.unionByName(unkeyed)
+    return joined.select(*cols)
 
 
 def range_join(points: DataFrame, ranges: DataFrame, value: str, low: str, high: str,
