@@ -222,11 +222,26 @@ def unmatched_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_match_rate_by_city(spark: SparkSession, base: str) -> DataFrame:
-    """Share of big orders per city that found their small partner in time."""
-    big = _matched(spark, base).where(F.col("side") == "big")
-    out = big.groupBy("city_id").agg(
-        F.count(F.lit(1)).alias("big_orders"),
-        F.sum(F.col("in_pair").cast("long")).alias("matched"))
+    """Share of big orders per city that found their small partner in time.
+
+    Every pair holds exactly one big row: the pair's closing row or the row before
+    it, whose city the pairing carries along. So matches per city come from the
+    closing rows alone, and the totals per city are a plain count; the two small
+    aggregates are joined on the city (NULL is its own city).
+    """
+    rows = orders(spark, base).select("seq", "side", "order_id", "order_time", "city_id")
+    paired = greedy_pairs(
+        rows, ["order_id"], "seq", ["seq", "side", "order_time", "city_id"],
+        lambda waiting, row: (waiting("side") != row("side"))
+        & (F.abs(row("order_time") - waiting("order_time")) <= MATCH_TIMEOUT_MS),
+        with_heads=False)
+    big_city = F.when(F.col("side") == "big", F.col("city_id")).otherwise(F.col("prev_city_id"))
+    matched = paired.where("pair_tail").groupBy(big_city.alias("city_id")).agg(
+        F.count(F.lit(1)).alias("matched"))
+    totals = rows.where(F.col("side") == "big").groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("big_orders"))
+    out = totals.join(matched, totals["city_id"].eqNullSafe(matched["city_id"]), "left").select(
+        totals["city_id"], "big_orders", F.coalesce("matched", F.lit(0)).alias("matched"))
     return out.withColumn("match_rate", F.col("matched") / F.col("big_orders"))
 
 
