@@ -224,3 +224,14 @@ def test_fx_stream_holds_payments_until_watermark(spark):
     missing = want.select("payment_id").exceptAll(got.select("payment_id"))
     assert missing.exceptAll(held).count() == 0
     assert held.count() > 0
+
+
+def test_city_lookup_stream_equals_batch(spark):
+    from tidecast.plans.orders import city_enrich_lookup
+    from tidecast.streaming.keyed_jobs import city_lookup_stream
+    base = sf_dir("sf0.001")
+    out = _fresh("lookup")
+    jobs.run_available(city_lookup_stream(spark, base, out, checkpoint=_fresh("lk")))
+    got = spark.read.parquet(out).drop("batch")
+    want = city_enrich_lookup(spark, base)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

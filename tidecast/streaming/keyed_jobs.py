@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidecast.operators.joins import asof_join
+from tidecast.operators.joins import asof_join, lookup
 from tidecast.operators.rank import top_n
 from tidecast.plans import actions, orders, tracking
 from tidecast.sources.keyed import KeyedTable
+from tidecast.sources.tables import read_table
 from tidecast.streaming.jobs import checkpoint_path, stream_table
 
 ORDER_COLS = ["seq", "order_id", "goods_id", "order_time"]
@@ -157,3 +158,21 @@ def table_folder(target: str) -> str:
     """A folder name for a target table (any text): safe characters kept, others hex."""
     return "".join(c if c.isalnum() or c in "._-" else f"%{ord(c):02x}" for c in target)
 
+
+
+def city_lookup_stream(spark: SparkSession, base: str, out: str,
+                       checkpoint: str | None = None) -> StreamingQuery:
+    """Name each micro-batch's orders by looking up only the city ids that batch
+    carries in the city source as it stands at that moment (its latest reload);
+    a miss gives '' and is looked up again in later batches, never remembered."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        facts = batch.select("seq", "city_id")
+        current = orders.reload_snapshot(read_table(spark, base, "city_loads"), "max")
+        named = lookup(facts, orders.lookup_seen_keys(facts, current, "city_id"), ["city_id"],
+                       defaults={"city_desc": ""})
+        named.select("seq", "city_id", "city_desc").write.mode("overwrite").parquet(
+            os.path.join(out, f"batch={batch_id}"))
+
+    return (stream_table(spark, base, "order_events").writeStream.foreachBatch(apply)
+            .option("checkpointLocation", checkpoint_path(spark, "city_lookup", checkpoint))
+            .start())
