@@ -23,7 +23,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Order-column values per block. Each key's block totals are scanned in one task,
+# so a block should hold enough rows that a key has at most about a million
+# blocks: the default suits tables up to ~10^10 rows; larger deployments raise it
+# through the session setting ``tidecast.scan.blockRows``.
 DEFAULT_BLOCK = 1 << 14
+BLOCK_SETTING = "tidecast.scan.blockRows"
+
+
+def block_rows(df: DataFrame, block: int | None) -> int:
+    """The block size: the argument, else the session setting, else the default."""
+    if block is not None:
+        return block
+    return int(df.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK)))
 
 _PARTIAL = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
@@ -56,7 +68,7 @@ def _join_carry(d: DataFrame, carries: DataFrame, keys: list[str], blk: str) ->
 
 def running_many(df: DataFrame, keys: Sequence[str], order: str,
                  specs: Sequence[tuple[str | Column, str, str]], inclusive: bool = True,
-                 block: int = DEFAULT_BLOCK, last_flag: str | None = None) -> DataFrame:
+                 block: int | None = None, last_flag: str | None = None) -> DataFrame:
     """Add one running aggregate per ``(value, out, how)`` in ``specs``: the ``how``
     (sum, count, max, min) of ``value`` over the rows of the same key up to this
     row in ``order`` (``inclusive``) or strictly before it.
@@ -69,7 +81,7 @@ def running_many(df: DataFrame, keys: Sequence[str], order: str,
     keys = list(keys)
     blk = "_scan_blk"
     end = Window.currentRow if inclusive else -1
-    d = df.withColumn(blk, _block(order, block))
+    d = df.withColumn(blk, _block(order, block_rows(df, block)))
     w_in = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
     totals_aggs, carry_cols = [], []
     for i, (value, _out, how) in enumerate(specs):
@@ -101,13 +113,13 @@ def running_many(df: DataFrame, keys: Sequence[str], order: str,
 
 def running(df: DataFrame, keys: Sequence[str], order: str, value: str | Column,
             out: str, how: str = "sum", inclusive: bool = True,
-            block: int = DEFAULT_BLOCK) -> DataFrame:
+            block: int | None = None) -> DataFrame:
     """One running aggregate; see :func:`running_many`."""
     return running_many(df, keys, order, [(value, out, how)], inclusive, block)
 
 
 def previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
-             prefix: str = "prev_", block: int = DEFAULT_BLOCK,
+             prefix: str = "prev_", block: int | None = None,
              keep_block: str | None = None) -> DataFrame:
     """Add ``prefix + c`` for each column ``c``: its value on the previous row of the
     same key in ``order`` (NULL on a key's first row), plus ``prefix + 'exists'``.
@@ -119,7 +131,7 @@ def previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]
     """
     keys, cols = list(keys), list(cols)
     blk, last, carry = keep_block or "_prev_blk", "_prev_last", "_prev_carry"
-    d = df.withColumn(blk, _block(order, block))
+    d = df.withColumn(blk, _block(order, block_rows(df, block)))
     w_in = Window.partitionBy(*keys, blk).orderBy(order)
     packed = F.struct(*[F.col(c).alias(c) for c in cols])
     d = d.withColumn("_prev_row", packed).withColumn("_prev_in", F.lag("_prev_row").over(w_in))

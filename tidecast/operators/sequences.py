@@ -11,12 +11,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidecast.operators.scan import DEFAULT_BLOCK, previous, running
+from tidecast.operators.scan import previous, running
 
 
 def greedy_pairs(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
                  can_pair: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
-                 block: int = DEFAULT_BLOCK, with_heads: bool = True) -> DataFrame:
+                 block: int | None = None, with_heads: bool = True) -> DataFrame:
     """Pair rows the way a one-slot waiting state does, without a per-key state machine.
 
     Rows of a key are read in ``order``; a row pairs with the waiting row when
@@ -98,7 +98,7 @@ def _join_on(d: DataFrame, other: DataFrame, keys: list[str], extra: str) -> Dat
 
 
 def count_windows(df: DataFrame, keys: Sequence[str], order: str, value: str, size: int = 2,
-                  block: int = DEFAULT_BLOCK) -> DataFrame:
+                  block: int | None = None) -> DataFrame:
     """Every ``size`` consecutive rows of a key form a window: ``window_no`` (from 1),
     ``total`` and ``rows``. A trailing incomplete window is left out.
 
@@ -114,7 +114,7 @@ def count_windows(df: DataFrame, keys: Sequence[str], order: str, value: str, si
 
 
 def consecutive_hits(df: DataFrame, keys: Sequence[str], order: str, hit: Column,
-                     block: int = DEFAULT_BLOCK) -> DataFrame:
+                     block: int | None = None) -> DataFrame:
     """Rows that are a hit and whose previous row of the same key is also a hit.
 
     Matches overlap (three hits in a row give two); a row in between of any

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.times import floor_ms
-from tidecast.operators.scan import DEFAULT_BLOCK, running
+from tidecast.operators.scan import block_rows, running
 
 
 def with_watermark(df: DataFrame, order: str, event_ms: str, delay_ms: int,
-                   out: str = "watermark_ms", block: int = DEFAULT_BLOCK) -> DataFrame:
+                   out: str = "watermark_ms", block: int | None = None) -> DataFrame:
     """Add ``out``: max ``event_ms`` over rows with a smaller ``order``, minus
     ``delay_ms``; NULL for the first rows (nothing seen yet)."""
     seen = running(df, [], order, event_ms, "_wm_seen", how="max", inclusive=False, block=block)
@@ -49,7 +49,7 @@ def pv_uv(df: DataFrame, keys: Sequence[str | Column], user: str) -> DataFrame:
 
 
 def ordered_fold(df: DataFrame, keys: Sequence[str], order: str, text: Column,
-                 head: str, sep: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+                 head: str, sep: str, block: int | None = None) -> DataFrame:
     """``head`` followed by ``sep + text`` for every row of the group in ``order``.
 
     Rows are first folded per ``(group, block of order)``, then the block pieces
@@ -57,7 +57,7 @@ def ordered_fold(df: DataFrame, keys: Sequence[str], order: str, text: Column,
     """
     keys = list(keys)
     blk = "_fold_blk"
-    d = df.withColumn(blk, floor_ms(order, block))
+    d = df.withColumn(blk, floor_ms(order, block_rows(df, block)))
     d = d.withColumn("_fold_item", F.struct(F.col(order).alias("o"),
                                             F.concat(F.lit(sep), text).alias("t")))
     pieces = d.groupBy(*keys, blk).agg(
