@@ -298,3 +298,17 @@ def test_cdc_snapshot_written_per_target(spark):
         "target", "id", "column_name", "value")
     want = cdc.cdc_snapshot_with_deletes(spark, base)
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_get_cells_for_arbitrary_requests(spark):
+    cells = spark.createDataFrame(
+        [("t", "r1", "info", "os", "1"), ("t", "r1", "info", "param", "p"),
+         ("t", "r2", "other", "os", "9")],
+        "target string, row_key string, family string, qualifier string, value string")
+    requests = spark.createDataFrame([("t", "r1", "os"), ("t", "r2", "os"), ("t", "r3", "os")],
+                                     "target string, row_key string, qualifier string")
+    got = sorted(tuple(r) for r in tracking.get_cells(cells, requests).collect())
+    assert got == [("t", "r1", "os", "1"), ("t", "r2", "os", None), ("t", "r3", "os", None)]
+    rows = sorted(tuple(r) for r in tracking.get_row_cells(cells, ["os", "region"]).collect())
+    assert rows == [("t", "r1", "os", "1"), ("t", "r1", "region", None),
+                    ("t", "r2", "os", None), ("t", "r2", "region", None)]

@@ -152,13 +152,25 @@ def get_cells(cells: DataFrame, requests: DataFrame, family: str = CELL_FAMILY)
     return requests.join(stored, ["target", "row_key", "qualifier"], "left")
 
 
+def get_row_cells(cells: DataFrame, qualifiers: list[str],
+                  family: str = CELL_FAMILY) -> DataFrame:
+    """Bulk read of the same qualifiers from every stored row: one grouped pass over
+    the cells gathers each row's requested cells (at most one per qualifier), then
+    one output row per (target, row_key, qualifier), NULL where the cell does not
+    exist."""
+    wanted = (F.col("family") == family) & F.col("qualifier").isin(qualifiers)
+    rows = cells.groupBy("target", "row_key").agg(F.map_from_entries(F.collect_list(
+        F.when(wanted, F.struct("qualifier", "value")))).alias("_cells"))
+    return rows.select("target", "row_key", F.explode(F.array(*[F.lit(q) for q in qualifiers]))
+                       .alias("qualifier"), "_cells").select(
+        "target", "row_key", "qualifier",
+        F.try_element_at(F.col("_cells"), F.col("qualifier")).alias("value"))
+
+
 def wide_row_cell_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Fetch 'param', 'os' and 'region' for every stored row key."""
     cells = wide_cells(messages(spark, base))
-    keys = cells.select("target", "row_key").distinct()
-    requests = keys.select("target", "row_key", F.explode(
-        F.array(F.lit("param"), F.lit("os"), F.lit("region"))).alias("qualifier"))
-    return get_cells(cells, requests).select("target", "row_key", "qualifier", "value")
+    return get_row_cells(cells, ["param", "os", "region"])
 
 
 def player_click_counts(spark: SparkSession, base: str) -> DataFrame:
