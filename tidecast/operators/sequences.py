@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.operators.scan import previous, running
+from tidecast.session import cut_lineage
 
 
 def greedy_pairs(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
@@ -58,6 +59,9 @@ def greedy_pairs(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[
     # Bit from a reset inside the block: 1 at the reset row, flipping on each row after it.
     local = ((F.col("_rn") - F.col("_last_reset")) % 2 == 0)
     d = d.withColumn("_local_waits", F.when(F.col("_last_reset").isNotNull(), local))
+    # The block summary, the join back and the pairs' first rows all read these
+    # rows; materialise them once instead of recomputing the previous-row scan.
+    d = cut_lineage(d)
 
     summary = d.groupBy(*keys, blk).agg(
         F.count(F.lit(1)).alias("_n"),
