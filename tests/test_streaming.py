@@ -235,3 +235,17 @@ def test_city_lookup_stream_equals_batch(spark):
     got = spark.read.parquet(out).drop("batch")
     want = city_enrich_lookup(spark, base)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_city_enrich_streams_equal_batch(spark):
+    from tidecast.plans import orders as ords
+    from tidecast.streaming.keyed_jobs import city_enrich_stream
+    base = sf_dir("sf0.001")
+    batch = {"refreshed": ords.city_enrich_refreshed, "expiring": ords.city_enrich_expiring,
+             "changelog": ords.city_enrich_changelog_inner}
+    for mode, job in batch.items():
+        out = _fresh(f"city-{mode}")
+        jobs.run_available(city_enrich_stream(spark, base, out, mode, checkpoint=_fresh("ce")))
+        got = spark.read.parquet(os.path.join(out, "orders")).drop("batch")
+        want = job(spark, base)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, mode

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidecast.functions.times import epoch_ms
 from tidecast.operators.joins import asof_join, lookup
 from tidecast.operators.rank import top_n
 from tidecast.plans import actions, orders, tracking
@@ -176,3 +177,50 @@ def city_lookup_stream(spark: SparkSession, base: str, out: str,
     return (stream_table(spark, base, "order_events").writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint_path(spark, "city_lookup", checkpoint))
             .start())
+
+
+CITY_MODES = {"refreshed": ("left", None), "expiring": ("left", orders.RELOAD_TTL_MS),
+              "changelog": ("inner", None)}
+
+
+def city_enrich_stream(spark: SparkSession, base: str, out: str, mode: str = "refreshed",
+                       checkpoint: str | None = None) -> StreamingQuery:
+    """Orders and city reloads read as streams. Each micro-batch upserts its reload
+    rows into a keyed table of city versions (city, reload time), then names its
+    orders as of their order time against every version known so far:
+    ``refreshed`` keeps a city's last name, ``expiring`` lets it lapse a day after
+    the last reload listing it, ``changelog`` drops orders of cities not yet known.
+    Orders are written once and never revised."""
+    how, ttl = CITY_MODES[mode]
+    versions = KeyedTable(spark, os.path.join(out, "_city_versions"), ["city_id", "loaded_ms"],
+                          ["city_desc"])
+    o = stream_table(spark, base, "order_events").select(
+        F.lit("order").alias("kind"), "seq", "city_id", "order_time",
+        F.lit(None).cast("long").alias("loaded_ms"), F.lit(None).cast("string").alias("city_desc"))
+    c = stream_table(spark, base, "city_loads").select(
+        F.lit("city").alias("kind"), F.lit(None).cast("long").alias("seq"), "city_id",
+        F.lit(None).cast("long").alias("order_time"), epoch_ms("loaded_at").alias("loaded_ms"),
+        "city_desc")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            loads = batch.where(F.col("kind") == "city").select("city_id", "loaded_ms", "city_desc")
+            versions.upsert(loads, batch_id)
+            facts = batch.where(F.col("kind") == "order").select("seq", "city_id", "order_time")
+            known = versions.read(loads.schema)
+            if known is None:
+                named = facts.withColumn("city_desc", F.lit(None).cast("string"))
+                if how == "inner":
+                    named = named.where(F.lit(False))
+            else:
+                named = asof_join(facts, known, ["city_id"], "order_time", "loaded_ms",
+                                  ["city_desc"], how=how, ttl=ttl).drop("loaded_ms")
+            named.select("seq", "city_id", "city_desc").write.mode("overwrite").parquet(
+                os.path.join(out, "orders", f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    return (o.unionByName(c).writeStream.foreachBatch(apply)
+            .option("checkpointLocation", checkpoint_path(spark, f"city_{mode}", checkpoint))
+            .start())
