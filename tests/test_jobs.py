@@ -312,3 +312,13 @@ def test_get_cells_for_arbitrary_requests(spark):
     rows = sorted(tuple(r) for r in tracking.get_row_cells(cells, ["os", "region"]).collect())
     assert rows == [("t", "r1", "os", "1"), ("t", "r1", "region", None),
                     ("t", "r2", "os", None), ("t", "r2", "region", None)]
+
+
+def test_default_entry_point_batch_run(spark):
+    from tidecast.__main__ import main
+    base = sf_dir("sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="tidecast-main-"), "orders")
+    main([base, out])
+    got = spark.read.parquet(out)
+    want = orders.order_goods_name_enrich(spark, base)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
