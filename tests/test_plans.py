@@ -42,3 +42,16 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "EqualTo(side,big)" in plan
     scans = [line for line in plan.splitlines() if "order_events.parquet" in line]
     assert scans and all("seq" not in line.split("ReadSchema")[-1] for line in scans)
+
+
+def test_per_key_scans_partition_by_key_and_block(spark):
+    from tidecast.plans.orders import user_running_spend
+    from tidecast.plans.page_views import pv_uv_window_publish
+    plan = user_running_spend(spark, sf_dir("sf0.001"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "hashpartitioning(user_id" in plan and "_scan_blk" in plan
+    assert "partitionBy(user_id)" not in plan.replace(" ", "")
+    wm = pv_uv_window_publish(spark, sf_dir("sf0.001"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    # The stream-wide watermark windows per block; only block totals meet in one task.
+    assert "hashpartitioning(_scan_blk" in wm
