@@ -249,3 +249,20 @@ def test_city_enrich_streams_equal_batch(spark):
         got = spark.read.parquet(os.path.join(out, "orders")).drop("batch")
         want = job(spark, base)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, mode
+
+
+def test_streams_on_odd_tables(spark):
+    from tests.conftest import data_root
+    base = os.path.join(data_root(), "odd")
+    out = _fresh("odd-cdc")
+    jobs.run_available(jobs.apply_cdc_stream(spark, base, out, checkpoint=_fresh("oc")))
+    streamed = jobs.read_cdc_tables(spark, out)
+    batch = cdc.cdc_apply_to_tables(spark, base)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    out = _fresh("odd-goods")
+    from tidecast.plans.orders import order_goods_name_enrich
+    from tidecast.streaming.keyed_jobs import enrich_orders_stream
+    jobs.run_available(enrich_orders_stream(spark, base, out, checkpoint=_fresh("og")))
+    got = spark.read.parquet(os.path.join(out, "orders")).drop("batch")
+    want = order_goods_name_enrich(spark, base)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
