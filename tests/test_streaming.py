@@ -266,3 +266,23 @@ def test_streams_on_odd_tables(spark):
     got = spark.read.parquet(os.path.join(out, "orders")).drop("batch")
     want = order_goods_name_enrich(spark, base)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stateful_streams_on_odd_tables(spark):
+    from tests.conftest import data_root
+    from tidecast.plans.actions import purchase_path_alerts
+    from tidecast.plans.orders import order_match_with_timeout
+    from tidecast.streaming.paths import run_purchase_paths
+    from tidecast.streaming.stateful import run_order_matching
+    base = os.path.join(data_root(), "odd")
+    out = _fresh("odd-match")
+    jobs.run_available(run_order_matching(spark, base, out, checkpoint=_fresh("om")))
+    pairs = spark.read.parquet(out).where("kind = 'pair'").select(
+        "big_seq", "small_seq", "order_id", "big_time", "small_time")
+    batch = order_match_with_timeout(spark, base)
+    assert pairs.exceptAll(batch).count() == 0 and batch.exceptAll(pairs).count() == 0
+    out = _fresh("odd-paths")
+    for q in run_purchase_paths(spark, base, out, checkpoint=_fresh("op")):
+        jobs.run_available(q)
+    got = {r.purchase_seq for r in spark.read.json(os.path.join(out, "alerts")).collect()}
+    assert got == {r.purchase_seq for r in purchase_path_alerts(spark, base).collect()}
