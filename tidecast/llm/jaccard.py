@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm.components import connected
+from tidecast.llm.sieve import key_bitmap, sift
 from tidecast.llm.words import mix, shingle_sets, text_chunks
 from tidecast.session import cut_lineage
 from tidecast.sources.tables import read_table
@@ -177,9 +178,10 @@ def link_sets(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCEN
         lambda k: F.struct(F.col("family"), F.least(F.col("cell"), cell(s["band"], k)).alias("low"),
                            F.greatest(F.col("cell"), cell(s["band"], k)).alias("high"),
                            F.col("cell").alias("cell")))))
-    chosen = (placed.join(near, ["family", "band"]).where("others > 1").withColumn("cell", own)
+    chosen = cut_lineage(placed.join(near, ["family", "band"]).where("others > 1").withColumn("cell", own)
               .select("row_key", "node", tiles.alias("tiles")))
-    links = (docs.join(chosen, "row_key").select("node", "tiles", "text")
+    holders = sift(docs, "row_key", key_bitmap(chosen, "row_key"))
+    links = (holders.join(chosen, "row_key").select("node", "tiles", "text")
              .mapInArrow(_sets(width), "node long, tiles array<struct<family:long,low:long,high:long,"
                                        "cell:long>>, shingles binary")
              .select("node", "shingles", F.explode("tiles").alias("t"))

@@ -23,14 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.llm.sieve import key_bitmap, sift
 from tidecast.llm.words import Texts, mix, span_hashes, text_chunks
 from tidecast.session import cut_lineage
 from tidecast.sources.tables import read_table
 
 LENGTH = 400
 GRAM = 16
-RUN_BYTES = 24 << 20
-GROUP_STARTS = 1 << 21
+RUN_BYTES = 6 << 20
+GROUP_STARTS = 1 << 17
+HASH_TOGETHER = 1000
 _HASH_BITS = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -160,15 +162,18 @@ def repeated_spans(merged: Iterable[tuple[int, bytes, tuple]], length: int = LEN
 def _compare(members: list[tuple[bytes, tuple]], length: int) -> Iterator[tuple[int, int, int]]:
     if not members:
         return
-    raw = [p[3] + text for text, p in members]
-    bounds = np.concatenate([[0], np.cumsum([len(r) for r in raw])])
     count = np.array([p[4] for _, p in members])
     owner = np.repeat(np.arange(len(members)), count)
     inner = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    at = bounds[owner] + inner
-    texts = Texts(0, np.frombuffer(b"".join(raw), dtype=np.uint8), bounds)
-    _, which, uses = np.unique(span_hashes(texts, at, at + length, lower=False), return_inverse=True,
-                               return_counts=True)
+    hashes = []
+    for begin in range(0, len(members), HASH_TOGETHER):
+        raw = [p[3] + text for text, p in members[begin:begin + HASH_TOGETHER]]
+        bounds = np.concatenate([[0], np.cumsum([len(r) for r in raw])])
+        a, b = np.searchsorted(owner, (begin, begin + len(raw)))
+        at = bounds[owner[a:b] - begin] + inner[a:b]
+        texts = Texts(0, np.frombuffer(b"".join(raw), dtype=np.uint8), bounds)
+        hashes.append(span_hashes(texts, at, at + length, lower=False))
+    _, which, uses = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
     hit = np.flatnonzero(uses[which] > 1)
     if not len(hit):
         return
@@ -260,6 +265,11 @@ def _merge(length: int):
     return run
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Rows with row_key, a hash of id and text."""
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+
+
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans of ``docs`` (doc_id, text) covered by a ``length``-byte string that starts elsewhere too.
 
@@ -278,7 +288,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     wanted = cut_lineage(places.join(again, "ahead").groupBy("text_key").agg(F.collect_set("place").alias("places"))
                          .join(whole, "text_key").select("row_key", "places"))
     parts = max(1, int((wanted.agg(F.sum(F.size("places"))).first()[0] or 0) * 5 * length // 4 // RUN_BYTES) + 1)
-    spans = (long.select("row_key", "text").join(wanted, "row_key").mapInArrow(_runs(length, parts), _RUN_SCHEMA)
+    holders = sift(_keyed(docs), "row_key", key_bitmap(wanted, "row_key"))
+    spans = (holders.join(wanted, "row_key").mapInArrow(_runs(length, parts), _RUN_SCHEMA)
              .groupBy("part").applyInArrow(_merge(length), "row_key long, start long, end long"))
     copied = (texts.join(whole.where("copies > 1").select("text_key"), "text_key")
               .select("row_key", F.lit(0).cast("long").alias("start"), F.col("bytes").cast("long").alias("end")))
@@ -319,10 +330,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A NULL text counts as empty.
     """
-    spans = find_repeats(docs, length).withColumnRenamed("row_key", "key")
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    return keyed.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    spans = cut_lineage(find_repeats(docs, length))
+    touched = key_bitmap(spans, "row_key")
+    rows = sift(_keyed(docs), "row_key", touched).join(spans, "row_key", "left")
+    others = sift(_keyed(docs), "row_key", touched, found=False).withColumn("spans", F.lit(None))
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    return rows.mapInArrow(_remove, schema).union(others.mapInArrow(_remove, schema))
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
