@@ -193,20 +193,19 @@ def test_person_totals_csv_round_trip(spark):
 
 
 def test_person_csv_worked_example(spark):
-    lines = ["1,tom,25,x", "2,json,30,y", "3,json,50,z", "4,sunny,50,w", "5,tom,35,v",
-             "6,json,20,u", "7,bad,n/a,q", "8,short,3"]
+    lines = ["1,ines,41,x", "2,oleg,17,y", "3,ines,8,z", "4,mirela,63,w", "5,bad,n/a,q", "6,short,3"]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_id long, line string")
     got = dict((r.name, r.total_age) for r in registry.age_totals(registry.decode_person(df)).collect())
-    assert got == {"tom": 60, "json": 100, "sunny": 50}
+    assert got == {"ines": 49, "oleg": 17, "mirela": 63}
 
 
 # --- Text -------------------------------------------------------------------------
 
 def test_word_count_tokenisers(spark):
     df = spark.createDataFrame(
-        [("hadoop,spark,kafka,hadoop,hive,spark,hadoop,kafka,spark,hadoop,",)], "text string")
-    got = dict((r.word, r["count"]) for r in documents.word_count(df, "text", ",", False).collect())
-    assert got == {"hadoop": 4, "spark": 3, "kafka": 2, "hive": 1}
+        [("heron;otter;heron;;newt",), ("otter;heron",)], "text string")
+    got = dict((r.word, r["count"]) for r in documents.word_count(df, "text", ";", False).collect())
+    assert got == {"heron": 3, "otter": 2, "newt": 1}
     mixed = spark.createDataFrame([("Été, l'ÉTÉ! été_2 ",), (None,)], "text string")
     got = dict((r.word, r["count"]) for r in documents.word_count(mixed, "text").collect())
     assert got == {"t": 3, "l": 1, "_2": 1}  # accented letters separate words
@@ -258,13 +257,14 @@ def test_tracking_blank_keys_and_rejects(spark):
 
 
 def test_wide_row_key_and_cells(spark):
-    msg = ('{"appId":1,"id":2,"playerId":1000001,"collectTime":"2019-12-10 14:28:08",'
-           '"tableName":"ods.game_click_stat","clickType":"20001.3.1.1.7","devicecode":"d",'
-           '"serverVersion":"TYF","os":1,"param":"p"}')
+    # an invented click message
+    msg = ('{"appId":4,"id":9,"playerId":5550123,"collectTime":"2021-03-04 05:06:07",'
+           '"tableName":"ods.game_click_stat","clickType":"shop.open","devicecode":"d",'
+           '"serverVersion":"BETA","os":2,"param":"p"}')
     cells = tracking.wide_cells(_messages(spark, [msg])).collect()
-    assert {r.row_key for r in cells} == {"1000001_20191210142808_20001.3.1.1.7"}
+    assert {r.row_key for r in cells} == {"5550123_20210304050607_shop.open"}
     assert len(cells) == 9
-    assert {r.qualifier: r.value for r in cells}["serverversion"] == "tyf"
+    assert {r.qualifier: r.value for r in cells}["serverversion"] == "beta"
 
 
 def test_pv_uv_updates_mark_final(spark):

@@ -22,15 +22,15 @@ def rows(df, *cols):
 
 def test_asof_join_uses_version_at_or_before(spark):
     orders = spark.createDataFrame(
-        [(2, "Euro", 2), (1, "US Dollar", 3), (50, "Yen", 4), (3, "Euro", 7)],
+        [(10, "NOK", 12), (4, "CHF", 20), (7, "NOK", 31), (5, "CHF", 9)],
         "amount long, currency string, ts long")
     rates = spark.createDataFrame(
-        [("US Dollar", 102, 1), ("Euro", 114, 1), ("Yen", 1, 1), ("Euro", 116, 5),
-         ("Euro", 119, 7)], "currency string, rate long, vts long")
+        [("NOK", 3, 12), ("CHF", 40, 10), ("NOK", 5, 30), ("CHF", 41, 21)],
+        "currency string, rate long, vts long")
     out = asof_join(orders, rates, ["currency"], "ts", "vts", ["rate"], how="inner",
                     bucket=3)
     got = rows(out.withColumn("yen", F.col("amount") * F.col("rate")), "ts", "yen")
-    assert got == [(2, 228), (3, 102), (4, 50), (7, 357)]
+    assert got == [(12, 30), (20, 160), (31, 35)]
 
 
 def test_asof_join_left_ttl_ties_and_null_keys(spark):
@@ -53,19 +53,27 @@ def test_asof_join_matches_brute_force(spark):
     for i, k, t in facts:
         cands = [(vt, s, v) for kk, vt, s, v in vers if kk == k and vt <= t]
         expect.append((i, max(cands)[2] if cands else None))
-    for small in (None, 0):  # plain window, then the blocked scan for large version tables
-        out = asof_join(spark.createDataFrame(facts, "id int, k string, t long"),
-                        spark.createDataFrame(vers, "k string, vt long, seq int, v string"),
-                        ["k"], "t", "vt", ["v"], tiebreak="seq", bucket=37, small_versions=small)
-        assert rows(out, "id", "v") == sorted(expect, key=lambda r: r[0])
+    out = asof_join(spark.createDataFrame(facts, "id int, k string, t long"),
+                    spark.createDataFrame(vers, "k string, vt long, seq int, v string"),
+                    ["k"], "t", "vt", ["v"], tiebreak="seq", bucket=37)
+    assert rows(out, "id", "v") == sorted(expect, key=lambda r: r[0])
+
+
+def test_asof_join_far_future_version_adds_no_rows(spark):
+    facts = spark.createDataFrame([(1, "a", 5), (2, "a", 10**6)], "id int, k string, t long")
+    year_9999 = 253_370_764_800_000
+    versions = spark.createDataFrame([("a", 1, "x"), ("a", year_9999, "y")], "k string, vt long, v string")
+    out = asof_join(facts, versions, ["k"], "t", "vt", ["v"], bucket=10)
+    assert rows(out, "id", "v") == [(1, "x"), (2, "x")]
+    assert "Generate" not in out._jdf.queryExecution().executedPlan().toString()
 
 
 def test_lookup_miss_rules(spark):
-    facts = spark.createDataFrame([("Tom",), ("Jason",), ("Jack",), ("Nobody",)], "name string")
-    dim = spark.createDataFrame([("Tom", 30), ("Jason", 25), ("Jack", 28)], "name string, age int")
+    facts = spark.createDataFrame([("Uma",), ("Piet",), ("Ravi",), ("Nobody",)], "name string")
+    dim = spark.createDataFrame([("Uma", 52), ("Piet", 19), ("Ravi", 33)], "name string, age int")
     assert rows(lookup(facts, dim, ["name"], defaults={"age": 0}), "name", "age") == [
-        ("Jack", 28), ("Jason", 25), ("Nobody", 0), ("Tom", 30)]
-    assert rows(lookup(facts, dim, ["name"]), "name", "age")[2] == ("Nobody", None)
+        ("Nobody", 0), ("Piet", 19), ("Ravi", 33), ("Uma", 52)]
+    assert rows(lookup(facts, dim, ["name"]), "name", "age")[0] == ("Nobody", None)
     assert len(rows(lookup(facts, dim, ["name"], how="inner"), "name")) == 3
 
 
@@ -77,21 +85,19 @@ def test_range_join_is_strict(spark):
 
 
 def test_lateral_split_drops_empty(spark):
-    df = spark.createDataFrame([(1, "Sunny#8"), (2, "Kevin#36"), (3, ""), (4, "Panpan#x")],
+    df = spark.createDataFrame([(1, "Edda#71"), (2, "Bo#5"), (3, ""), (4, "Lux#x")],
                                "id int, packed string")
     out = lateral_split(df, "packed", "#", [("name", "string"), ("age", "int")])
-    assert rows(out, "id", "name", "age") == [(1, "Sunny", 8), (2, "Kevin", 36),
-                                              (4, "Panpan", None)]
+    assert rows(out, "id", "name", "age") == [(1, "Edda", 71), (2, "Bo", 5),
+                                              (4, "Lux", None)]
 
 
 def test_top_n_per_group(spark):
-    sales = [("tel", s) for s in (6500, 8000, 3500, 2650, 4500, 7500)] + [
-        ("notebook", s) for s in (18000, 12000, 7650, 8500, 6800)]
+    sales = [("lamp", s) for s in (12, 90, 45, 7)] + [("rug", s) for s in (300, 210, 305, 1)]
     df = spark.createDataFrame(sales, "category string, sales int")
     out = top_n(df, ["category"], [F.desc("sales")], 3)
     assert rows(out, "category", "sales") == sorted([
-        ("tel", 8000), ("tel", 7500), ("tel", 6500),
-        ("notebook", 18000), ("notebook", 12000), ("notebook", 8500)])
+        ("lamp", 90), ("lamp", 45), ("lamp", 12), ("rug", 305), ("rug", 300), ("rug", 210)])
 
 
 def test_top_distinct_values_collapse_ties(spark):

@@ -7,6 +7,9 @@ import json
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
@@ -58,38 +61,67 @@ def test_relay_exactly_once_across_restart(spark):
     assert got == exp
 
 
-def test_pv_uv_publish_writes_metrics_and_sql_table(spark):
+def _cut_table(spark, base, name, parts, key):
+    """A table folder whose only table is cut by ``key`` into ``parts`` files; the last file is held back."""
+    root = _fresh("parts")
+    folder = os.path.join(root, f"{name}.parquet")
+    os.makedirs(folder)
+    rows = spark.read.parquet(os.path.join(base, f"{name}.parquet")).toPandas().sort_values(key)
+    size = -(-len(rows) // parts)
+    schema = pq.read_schema(os.path.join(base, f"{name}.parquet"))
+    tables = [pa.Table.from_pandas(rows[i * size:(i + 1) * size], schema, preserve_index=False) for i in range(parts)]
+    paths = [os.path.join(folder, f"part-{i}.parquet") for i in range(parts)]
+    for path, table in list(zip(paths, tables))[:-1]:
+        pq.write_table(table, path)
+    return root, lambda: pq.write_table(tables[-1], paths[-1])
+
+
+def test_stream_reads_every_file_of_a_folder_and_later_ones(spark):
+    root, add_last = _cut_table(spark, sf_dir("sf0.001"), "page_views", 4, "view_id")
+    out, ckpt = _fresh("dedup"), _fresh("dedup-ckpt")
+    jobs.run_available(jobs.dedup_stream(spark, root, out, checkpoint=ckpt))
+    add_last()
+    jobs.run_available(jobs.dedup_stream(spark, root, out, checkpoint=ckpt))
+    got = spark.read.parquet(out)
+    keys = ["event_type", "user_id", "platform", "ts"]
+    want = spark.read.parquet(os.path.join(root, "page_views.parquet")).select(*keys).distinct()
+    assert got.count() == want.count()
+    assert got.select(*keys).exceptAll(want).count() == 0
+
+
+def test_pv_uv_publish_survives_a_failure_between_its_two_writes(spark, monkeypatch):
     from tidecast.sources.jdbc import EMBEDDED_URL, new_table_name, read_jdbc
-    base = sf_dir("sf0.001")
-    out, ckpt = _fresh("pvuv"), _fresh("pvuv-ckpt")
-    table = new_table_name("PVUV")
-    jobs.run_available(jobs.publish_pv_uv(spark, base, out, EMBEDDED_URL, table, checkpoint=ckpt))
-    metrics = KeyedTable(spark, out, ["event_type", "windowstart"], ["batch_seq"]).read()
-    assert metrics.count() > 0
-    assert metrics.where(~F.col("windowstart").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")).count() == 0
-    assert read_jdbc(spark, EMBEDDED_URL, table).count() >= metrics.count()
+    root, add_last = _cut_table(spark, sf_dir("sf0.001"), "page_views", 4, "view_id")
+    add_last()
+    out, ckpt, table = _fresh("pvuv"), _fresh("pvuv-ckpt"), new_table_name("PVUV")
+    append, calls = jobs.append_missing, []
+
+    def fail_once(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise RuntimeError("the database is gone")
+        append(*args)
+
+    monkeypatch.setattr(jobs, "append_missing", fail_once)
+    with pytest.raises(Exception, match="database is gone"):
+        jobs.run_available(jobs.publish_pv_uv(spark, root, out, EMBEDDED_URL, table, checkpoint=ckpt))
+    jobs.run_available(jobs.publish_pv_uv(spark, root, out, EMBEDDED_URL, table, checkpoint=ckpt))
+    rows = lambda df: sorted((str(r[0]), r[1], r[2], r[3], r[4]) for r in df.collect())
+    columns = ["event_type", "windowstart", "windowend", "pv", "uv"]
+    metrics = KeyedTable(spark, out, ["event_type", "windowstart"], ["batch_seq"]).read().select(*columns)
+    stored = read_jdbc(spark, EMBEDDED_URL, table, trim=False).toDF(*columns)
+    assert len(calls) > 4 and rows(metrics) == rows(stored)
+    assert metrics.select("event_type", "windowstart").distinct().count() == metrics.count() > 0
 
 
 def test_word_count_stream_writes_lines(spark):
     src, out, ckpt = _fresh("lines"), _fresh("wc-out"), _fresh("wc-ckpt")
     with open(os.path.join(src, "a.txt"), "w") as f:
-        f.write("hadoop,spark,kafka\nHadoop hive spark\n")
+        f.write("heron,otter,newt\nHeron vole otter\n")
     jobs.run_available(jobs.word_count_stream(spark, src, os.path.join(out, "counts"),
                                               checkpoint=ckpt))
     lines = dict(r.value.split("\t") for r in spark.read.text(os.path.join(out, "counts")).collect())
-    assert lines == {"hadoop": "2", "spark": "2", "kafka": "1", "hive": "1"}
-
-
-def test_dedup_stream_keeps_distinct_views(spark):
-    base = sf_dir("sf0.001")
-    out, ckpt = _fresh("dedup"), _fresh("dedup-ckpt")
-    jobs.run_available(jobs.dedup_stream(spark, base, out, checkpoint=ckpt))
-    got = spark.read.parquet(out)
-    keys = ["event_type", "user_id", "platform", "ts"]
-    assert got.count() == got.dropDuplicates(keys).count()
-    from tidecast.plans.page_views import dedup_views, page_views
-    want = dedup_views(page_views(spark, base).where(F.col("ts").isNotNull()))
-    assert got.count() == want.count()
+    assert lines == {"heron": "2", "otter": "2", "newt": "1", "vole": "1"}
 
 
 def test_order_matching_stream_matches_batch(spark):

@@ -1,4 +1,4 @@
-"""Dimension joins: size-checked lookups, as-of (temporal) joins and range joins.
+"""Dimension joins: lookups, as-of (temporal) joins and range joins.
 
 All lookups take one value per key. Dimensions kept as maps overwrite a repeated
 key, so each dimension is reduced to one row per key before it is joined, or
@@ -8,29 +8,17 @@ the join would multiply facts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tidecast.functions.times import floor_ms
-from tidecast.operators.scan import previous
-
-# A dimension with at most this many rows is broadcast to every task; beyond it
-# the join shuffles both sides (and adaptive execution may still broadcast it
-# from runtime statistics).
-BROADCAST_ROWS = 2_000_000
 
 DAY_MS = 86_400_000
 
-# Version tables up to this many rows get their intervals from a plain window.
-SMALL_VERSIONS = 1_000_000
-
-
-def size_checked(dim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only when a count proves it small."""
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    cols: Sequence[str]) -> DataFrame:
@@ -43,17 +31,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
 
 def lookup(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left",
-           defaults: dict[str, object] | None = None,
-           max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+           defaults: dict[str, object] | None = None) -> DataFrame:
     """Equi-lookup of ``facts`` in a one-row-per-key ``dim``.
 
     A miss keeps the fact with NULL values (``how="left"``), replaces them with
-    ``defaults``, or drops the fact (``how="inner"``).
+    ``defaults``, or drops the fact (``how="inner"``). Spark broadcasts ``dim`` where
+    its size in bytes allows and shuffles both sides otherwise.
     """
     if not defaults:
-        return facts.join(size_checked(dim, max_broadcast_rows), on=list(on), how=how)
+        return facts.join(dim, on=list(on), how=how)
     marked = dim.withColumn("_lookup_hit", F.lit(True))
-    joined = facts.join(size_checked(marked, max_broadcast_rows), on=list(on), how=how)
+    joined = facts.join(marked, on=list(on), how=how)
     for col, value in defaults.items():
         joined = joined.withColumn(
             col, F.when(F.col("_lookup_hit").isNull(), F.lit(value)).otherwise(F.col(col)))
@@ -62,8 +50,7 @@ def lookup(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left
 
 def asof_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], fact_time: str,
               version_time: str, payload: Sequence[str], tiebreak: str | None = None,
-              how: str = "left", ttl: int | None = None,
-              bucket: int = DAY_MS, small_versions: int | None = None) -> DataFrame:
+              how: str = "left", ttl: int | None = None, bucket: int = DAY_MS) -> DataFrame:
     """Join each fact to the latest version of its key with ``version_time <= fact_time``.
 
     Times are integral (epoch ms). Versions at the same time keep the one with the
@@ -72,93 +59,70 @@ def asof_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], fact_tim
     payload) or ``inner`` (a miss drops the fact). Adds ``payload`` columns and
     ``version_time``.
 
-    Plan: each version becomes a validity interval ``[from, to)`` ending at the
-    key's next version (a blocked scan over the version side only). Intervals
-    are cut into time buckets up to the versions' horizon and joined to facts on
-    ``(key, bucket)`` with the interval as a residual filter; facts past the
-    horizon fall into its bucket. A hot key spreads over its buckets, the probe
-    for one fact sees only the versions of one bucket, the facts are read once,
-    and adaptive execution can split a skewed bucket or broadcast a small
-    version side.
+    Plan: facts and versions are lined up by time within ``(key, time bucket)``, where
+    a window carries the last version forward. What an earlier bucket leaves behind
+    comes from a table with one row per key and non-empty bucket. A hot key spreads
+    over its buckets, and the rows handled grow with the input alone, however far
+    apart the versions lie.
     """
-    on = list(on)
-    payload = list(payload)
+    on, payload = list(on), list(payload)
     keep = [*on, version_time, *payload] + ([tiebreak] if tiebreak else [])
-    v = versions.select(*keep).where(F.col(version_time).isNotNull())
-    for k in on:
-        v = v.where(F.col(k).isNotNull())
+    known = [F.col(c).isNotNull() for c in (version_time, *on)]
+    v = versions.select(*keep).where(reduce(and_, known))
     if tiebreak:
         v = latest_per_key(v, [*on, version_time], [tiebreak], payload)
     else:
         v = v.dropDuplicates([*on, version_time])
-    frm, to = "_asof_from", "_asof_to"
-    v = v.withColumn(frm, F.col(version_time))
-    # The next version of the key ends this one. A version table proven small is
-    # windowed directly (no key can hold more rows than the bound); a larger one
-    # uses the blocked scan in descending time, so a key with very many versions
-    # is not sorted in one task.
-    bound = SMALL_VERSIONS if small_versions is None else small_versions
-    if versions.limit(bound + 1).count() <= bound:  # the raw rows bound the distinct ones
-        v = v.withColumn(to, F.lead(frm).over(Window.partitionBy(*on).orderBy(frm)))
-    else:
-        v = v.withColumn("_asof_desc", -F.col(version_time))
-        v = previous(v, on, "_asof_desc", [frm], prefix="_asof_next_")
-        v = v.withColumnRenamed(f"_asof_next_{frm}", to).drop("_asof_desc", "_asof_next_exists")
-    if ttl is not None:
-        v = v.withColumn(to, F.least(F.col(to), F.col(frm) + F.lit(ttl)))
-
-    # Buckets run up to the versions' horizon: every interval ends by the latest
-    # version time (plus the ttl), a scalar subquery over the raw version rows.
-    # Facts past it are clamped into its bucket, where only the open intervals
-    # (and those still inside their ttl) can hold them.
-    horizon = versions.agg((F.max(F.col(version_time)) + F.lit(ttl or 0)).cast("long")
-                           .alias("_h")).scalar()
-    last_ms = F.least(F.col(to) - 1, horizon)
-    b = "_asof_bucket"
-    v = v.withColumn(b, F.explode(F.sequence(floor_ms(F.col(frm), bucket),
-                                             floor_ms(F.greatest(last_ms, F.col(frm)), bucket),
-                                             F.lit(bucket).cast("long"))))
-    v = v.drop(version_time)
-
-    # One pass over the facts. Facts without a key or time cannot match; their
-    # bucket is a hash of the row, so they spread over partitions instead of all
-    # hashing to the NULL key.
+    version = F.struct(F.col(version_time).alias("at"), *[F.col(p).alias(f"p{i}") for i, p in enumerate(payload)])
+    v = v.select(*on, F.col(version_time).cast("long").alias("_time"), version.alias("_version")).withColumn(
+        "_bucket", floor_ms("_time", bucket))
+
+    # Facts without a key or time can't match. A hash of the row spreads them over
+    # partitions instead of sending all of them to the NULL key's.
     atomic = [f.name for f in facts.schema.fields
               if not isinstance(f.dataType, (MapType, ArrayType, StructType))]
     spread = F.xxhash64(*[F.col(c) for c in atomic]) if atomic else F.lit(0).cast("long")
-    has_key = F.col(fact_time).isNotNull()
-    for k in on:
-        has_key = has_key & F.col(k).isNotNull()
-    keyed = facts.withColumn(b, F.when(
-        has_key, F.least(floor_ms(fact_time, bucket), floor_ms(horizon, bucket))).otherwise(spread))
-    fa, va = keyed.alias("_f"), v.alias("_v")
-
-    def f(c: str) -> Column:
-        return F.col(f"_f.`{c}`")
-
-    def g(c: str) -> Column:
-        return F.col(f"_v.`{c}`")
-
-    cond = [f(k) == g(k) for k in on] + [
-        f(b) == g(b), f(fact_time) >= g(frm), g(to).isNull() | (f(fact_time) < g(to))]
-    joined = fa.join(va, on=cond, how=how)
-    cols = [f(c).alias(c) for c in facts.columns] + [g(p).alias(p) for p in payload] + [
-        g(frm).alias(version_time)]
-    return joined.select(*cols)
+    has_key = reduce(and_, [F.col(c).isNotNull() for c in (fact_time, *on)])
+    f = facts.select(*on, F.col(fact_time).cast("long").alias("_time"), has_key.alias("_has_key"),
+                     F.when(has_key, floor_ms(fact_time, bucket)).otherwise(spread).alias("_bucket"),
+                     F.struct(*[F.col(f"`{c}`") for c in facts.columns]).alias("_fact"))
+
+    place = Window.partitionBy(*on, "_bucket").orderBy("_time", F.col("_fact").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    lined = (f.unionByName(v, allowMissingColumns=True)
+             .withColumn("_inside", F.last("_version", ignorenulls=True).over(place))
+             .where(F.col("_fact").isNotNull()))
+    last = v.groupBy(*on, "_bucket").agg(F.max_by("_version", "_time").alias("_version"))
+    used = f.where("_has_key").select(*on, "_bucket").distinct()
+    earlier = Window.partitionBy(*on).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (last.unionByName(used, allowMissingColumns=True).groupBy(*on, "_bucket")
+               .agg(F.first("_version", ignorenulls=True).alias("_version"))
+               .select(*on, "_bucket", F.last("_version", ignorenulls=True).over(earlier).alias("_before")))
+    found = F.when(F.col("_has_key"), F.coalesce("_inside", "_before"))
+    out = lined.join(carried, [*on, "_bucket"], "left").select("_fact", "_time", found.alias("_found"))
+    if ttl is not None:
+        out = out.withColumn("_found", F.when(F.col("_time") < F.col("_found.at") + ttl, F.col("_found")))
+    if how == "inner":
+        out = out.where(F.col("_found").isNotNull())
+    return out.select(*[F.col(f"_fact.`{c}`").alias(c) for c in facts.columns],
+                      *[F.col(f"_found.p{i}").alias(p) for i, p in enumerate(payload)],
+                      F.col("_found.at").alias(version_time))
 
 
 def range_join(points: DataFrame, ranges: DataFrame, value: str, low: str, high: str,
-               bin_size: int) -> DataFrame:
+               bin_size: int, constant: bool = False) -> DataFrame:
     """Inner join of each point to every range with ``low < value < high`` (both strict).
 
     Ranges are cut into bins of ``bin_size`` and joined on the bin: an equi-join
     with the bounds as a residual filter, never a nested loop over all pairs.
     The bin table grows with the total width of the ranges divided by
-    ``bin_size``; pick ``bin_size`` near the typical width.
+    ``bin_size``; pick ``bin_size`` near the typical width. ``constant`` marks ranges
+    written in the code, whose fixed number allows a broadcast at any input size.
     """
     b = "_range_bin"
     r = ranges.withColumn(b, F.explode(F.sequence(floor_ms(low, bin_size), floor_ms(high, bin_size),
                                                   F.lit(bin_size).cast("long"))))
+    r = F.broadcast(r) if constant else r
     p = points.where(F.col(value).isNotNull()).withColumn(b, floor_ms(value, bin_size))
     cond = [p[b] == r[b], p[value] > r[low], p[value] < r[high]]
     joined = p.join(r, on=cond, how="inner")

@@ -178,7 +178,8 @@ def price_band_range_join(spark: SparkSession, base: str) -> DataFrame:
     """Every order price against every band with ``low < price < high``."""
     bands = spark.createDataFrame(PRICE_BANDS, "band string, low int, high int")
     points = orders(spark, base).select("seq", "price")
-    out = range_join(points, bands, "price", "low", "high", bin_size=1000)
+    out = range_join(points, bands, "price", "low", "high", bin_size=1000,
+                     constant=True)
     return out.select("seq", "band", "price")
 
 

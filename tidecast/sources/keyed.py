@@ -69,9 +69,14 @@ class KeyedTable:
         return reader.parquet(*paths)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> bool:
-        """Merge ``changes`` (same columns as the table); False if already applied."""
+        """Merge ``changes`` (same columns as the table); False if already applied.
+
+        A batch that was applied before a restart is still computed, since a stateful
+        stream commits its state only when its plan runs.
+        """
         last, placement = self._manifest()
         if batch_id <= last:
+            changes.write.format("noop").mode("overwrite").save()
             return False
         cols = [c for c in changes.columns if c not in self.keys]
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))

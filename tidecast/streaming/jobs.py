@@ -22,18 +22,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidecast.functions.times import TEXT_TIME, floor_ms, format_utc, ms_to_timestamp
 from tidecast.plans import actions, cdc, documents, tracking
-from tidecast.session import checkpoint_root
-from tidecast.sources.jdbc import EMBEDDED_DRIVER, write_jdbc
+from tidecast.session import checkpoint_root, cut_lineage
+from tidecast.sources.jdbc import EMBEDDED_DRIVER, read_jdbc, write_jdbc
 from tidecast.sources.keyed import KeyedTable
 from tidecast.sources.tables import table_schema
 
 
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """A table's files as a stream, with the schema declared from the stored table."""
+    """A table's files as a stream, with the schema declared from the stored table.
+
+    The table is one file or a folder of part files; parts that arrive later are read
+    too. The path is a pattern because a stream takes a single file only that way.
+    """
     schema = table_schema(spark, base, name)
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
-            .option("pathGlobFilter", f"{name}.parquet").parquet(base))
+            .parquet(os.path.join(base, f"{name}.parque[t]")))
 
 
 def checkpoint_path(spark: SparkSession, job: str, checkpoint: str | None) -> str:
@@ -62,10 +66,25 @@ def pv_uv_stream(views: DataFrame, size: str = "30 seconds", delay: str = "10 se
                       F.col("w.end").alias("window_end"), "pv", "uv")
 
 
+def append_missing(rows: DataFrame, url: str, table: str, keys: list[str]) -> None:
+    """Append the rows whose keys the SQL table doesn't hold yet; creates the table if needed."""
+    write_jdbc(rows.limit(0), url, table, driver=EMBEDDED_DRIVER)
+    stored = read_jdbc(rows.sparkSession, url, table, trim=False)
+    stored = stored.toDF(*[c.lower() for c in stored.columns]).alias("s")
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    missing = cut_lineage(rows.alias("r").join(stored, same, "left_anti"))  # read before the table is locked
+    write_jdbc(missing, url, table, driver=EMBEDDED_DRIVER)
+
+
 def publish_pv_uv(spark: SparkSession, base: str, out: str, jdbc_url: str | None = None,
                   jdbc_table: str | None = None, checkpoint: str | None = None) -> StreamingQuery:
     """Stream PV/UV into a keyed metric table (event type, window start; bounds as
-    text) and append the same rows to an SQL table, in one ``foreachBatch``."""
+    text) and append the same rows to an SQL table, in one ``foreachBatch``.
+
+    A window is published once, when the watermark has passed it. The SQL table itself
+    tells which windows it has, so a batch that failed between the two writes and runs
+    again neither loses nor doubles any.
+    """
     metrics = KeyedTable(spark, out, ["event_type", "windowstart"], ["batch_seq"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -74,13 +93,14 @@ def publish_pv_uv(spark: SparkSession, base: str, out: str, jdbc_url: str | None
             format_utc("window_end", TEXT_TIME).alias("windowend"), "pv", "uv",
             F.lit(batch_id).cast("long").alias("batch_seq")).persist()
         try:
-            if metrics.upsert(rows, batch_id) and jdbc_url and jdbc_table:
-                write_jdbc(rows.drop("batch_seq"), jdbc_url, jdbc_table, driver=EMBEDDED_DRIVER)
+            metrics.upsert(rows, batch_id)
+            if jdbc_url and jdbc_table:
+                append_missing(rows.drop("batch_seq"), jdbc_url, jdbc_table, ["event_type", "windowstart"])
         finally:
             rows.unpersist()
 
     stream = pv_uv_stream(stream_table(spark, base, "page_views"))
-    return (stream.writeStream.outputMode("update").foreachBatch(publish)
+    return (stream.writeStream.outputMode("append").foreachBatch(publish)
             .option("checkpointLocation", checkpoint_path(spark, "pv_uv_publish", checkpoint))
             .start())
 
@@ -89,12 +109,13 @@ def publish_pv_uv(spark: SparkSession, base: str, out: str, jdbc_url: str | None
 
 def dedup_stream(spark: SparkSession, base: str, out: str,
                  checkpoint: str | None = None) -> StreamingQuery:
-    """Drop repeated deliveries; a view is forgotten once the 10 s watermark passes it."""
-    views = stream_table(spark, base, "page_views").where(F.col("ts").isNotNull())
-    views = views.withColumn("event_time", ms_to_timestamp("ts")).withWatermark(
-        "event_time", "10 seconds")
-    firsts = views.dropDuplicatesWithinWatermark(["event_type", "user_id", "platform", "ts"])
-    return (firsts.drop("event_time").writeStream.format("parquet").option("path", out)
+    """Keep the first delivery of every view, however late, NULLs equal to NULLs.
+
+    The state holds one row per distinct view, so it grows with the stream; the state
+    store keeps it on disk.
+    """
+    firsts = stream_table(spark, base, "page_views").dropDuplicates(["event_type", "user_id", "platform", "ts"])
+    return (firsts.writeStream.format("parquet").option("path", out)
             .option("checkpointLocation", checkpoint_path(spark, "dedup_views", checkpoint)).start())
 
 

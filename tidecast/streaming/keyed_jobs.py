@@ -121,8 +121,7 @@ def city_top3_stream(spark: SparkSession, base: str, out: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = batch.withColumn("batch_seq", F.lit(batch_id).cast("long")).persist()
         try:
-            if not totals.upsert(changed, batch_id):
-                return
+            totals.upsert(changed, batch_id)
             touched = changed.select("city_id").distinct()
             stored = totals.read(changed.schema).join(touched, "city_id", "left_semi")
             best = top_n(stored, ["city_id"], [F.desc("sales"), F.asc("goods_id")], 3,
