@@ -1,6 +1,6 @@
 """Toxic-text detection with a small convolutional classifier trained in numpy.
 
-Every word is looked up three times by 64-bit hash: as a whole, and by its first
+Every word is looked up three times by hash: as a whole, and by its first
 four and first six bytes, so that inflected forms of one stem share a vector.
 Filters one, two and three words wide slide over the summed vectors, the largest
 response of each filter over the whole text is kept, and a logistic layer turns
@@ -46,7 +46,11 @@ def word_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     for length in (4, 6):
         cut = np.minimum(words.start + length, end)
         keys.append(span_hashes(texts, words.start, cut) ^ np.uint64(length))
-    return np.stack(keys, axis=1), words.first
+    return (np.stack(keys, axis=1) >> np.uint64(32)).astype(np.uint32), words.first
+
+
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return ((keys * np.uint32(2654435761)) >> np.uint32(15)).astype(np.int32)
 
 
 @dataclass
@@ -63,8 +67,8 @@ class ToxicityModel:
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """Row of ``vectors`` for each key; row 0, all zero, stands for unknown words."""
-        at = (keys & np.uint64(SLOTS - 1)).astype(np.int64)
-        return np.where(self.slots[at] == keys, at + 1, 0)
+        at = _slot(keys)
+        return np.where(self.slots[at] == keys, at + np.int32(1), np.int32(0))
 
     def score(self, texts: Texts) -> np.ndarray:
         """Score of every text; a text without words gets the output layer's constant."""
@@ -100,16 +104,17 @@ def responses(vectors: np.ndarray, first: np.ndarray, weights: np.ndarray) -> np
 def _vocabulary(keys: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Slots holding the keys found in several texts, and each slot's log odds."""
     seen = [np.unique(k) for k in keys]
-    every, where, count = np.unique(np.concatenate(seen), return_inverse=True, return_counts=True)
-    label = np.repeat(toxic, [len(s) for s in seen])
-    bad = np.bincount(where, weights=label, minlength=len(every))
+    every, count = np.unique(np.concatenate(seen), return_counts=True)
+    marked, hits = np.unique(np.concatenate([k for k, t in zip(seen, toxic) if t]), return_counts=True)
+    bad = np.zeros(len(every))
+    bad[np.searchsorted(every, marked)] = hits
     rate = toxic.mean()
     odds = np.log((bad + rate) / (count - bad + 1 - rate)) - np.log(rate / (1 - rate))
     odds *= count / (count + 5.0)
-    slots, start = np.zeros(SLOTS, dtype=np.uint64), np.zeros(SLOTS)
+    slots, start = np.zeros(SLOTS, dtype=np.uint32), np.zeros(SLOTS)
     keep = np.flatnonzero(count >= MIN_TEXTS)
     keep = keep[np.argsort(np.abs(odds[keep]), kind="stable")]  # the telling key wins a slot
-    at = (every[keep] & np.uint64(SLOTS - 1)).astype(np.int64)
+    at = _slot(every[keep])
     slots[at], start[at] = every[keep], odds[keep]
     return slots, start
 
@@ -130,7 +135,7 @@ def train(keys: list[np.ndarray], toxic: np.ndarray, epochs: int = 6, rate: floa
     out = np.full(width + 1, 0.1, dtype=np.float32)
     mean = float(np.clip(toxic.mean() if len(toxic) else 0.0, 0.001, 0.999))
     out[-1] = np.log(mean / (1 - mean))
-    model = ToxicityModel(np.zeros(SLOTS, np.uint64), vectors, filters,
+    model = ToxicityModel(np.zeros(SLOTS, np.uint32), vectors, filters,
                           np.full(width, -1.0, np.float32), out)
     if len(set(toxic.tolist())) < 2:
         model.out[:-1] = 0
@@ -237,7 +242,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> Toxi
                               pa.binary())], ["toxic", "lang", "keys"])
 
     rows = sample.mapInArrow(features, schema).toArrow()
-    keys = [np.frombuffer(k, dtype=np.uint64).reshape(-1, 3) for k in rows["keys"].to_pylist()]
+    keys = [np.frombuffer(k.as_buffer(), dtype=np.uint32).reshape(-1, 3) for k in rows["keys"]]
     toxic = rows["toxic"].to_numpy().astype(np.float64)
     lang = np.array([x or "" for x in rows["lang"].to_pylist()], dtype=object)
     order = np.argsort([hash_of(k) for k in keys], kind="stable")  # rows arrive in any order
@@ -258,7 +263,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> Toxi
 
 def hash_of(keys: np.ndarray) -> int:
     """An order for texts that doesn't depend on how the rows were read."""
-    return int(np.bitwise_xor.reduce(keys[:, 0] * np.arange(1, 2 * len(keys), 2, dtype=np.uint64))
+    return int(np.bitwise_xor.reduce(keys[:, 0].astype(np.uint64) * np.arange(1, 2 * len(keys), 2, dtype=np.uint64))
                ) if len(keys) else 0
 
 
