@@ -26,13 +26,17 @@ def key_bitmap(wanted: DataFrame, key: str) -> np.ndarray:
     return bitmap.view(np.uint64)
 
 
+def marked(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Which hashes may be among the wanted keys."""
+    place = keys % BITS
+    return (bitmap[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
+
+
 def sift(rows: DataFrame, key: str, bitmap: np.ndarray, found: bool = True) -> DataFrame:
     """Rows whose key may be wanted or, with ``found`` false, the ones whose key isn't."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch[key].to_numpy() % BITS
-            hit = (bitmap[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1)
-            yield batch.filter(pa.array((hit == 1) == found))
+            yield batch.filter(pa.array(marked(batch[key].to_numpy(), bitmap) == found))
 
     return rows.mapInArrow(run, rows.schema)
