@@ -127,12 +127,12 @@ def channel_purchase_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Daily distinct viewers, cart adders and buyers per channel (exact type names)."""
     a = actions(spark, base).where(F.col("user_id").isNotNull() & F.col("channel").isNotNull())
 
-    def users_with(kind: str) -> Column:
-        return F.countDistinct(F.when(F.col("event_type") == kind, F.col("user_id")))
-
-    return a.groupBy("channel", utc_day("arrived_at").alias("day")).agg(
-        users_with("VIEW_PRODUCT").alias("viewers"), users_with("ADD_TO_CART").alias("adders"),
-        users_with("PURCHASE").alias("buyers"))
+    kinds = {"viewers": "VIEW_PRODUCT", "adders": "ADD_TO_CART", "buyers": "PURCHASE"}
+    # one row of flags per user first, so that users are counted without tripling the rows
+    users = a.groupBy("channel", utc_day("arrived_at").alias("day"), "user_id").agg(
+        *(F.coalesce(F.bool_or(F.col("event_type") == kind), F.lit(False)).alias(name)
+          for name, kind in kinds.items()))
+    return users.groupBy("channel", "day").agg(*(F.count_if(name).alias(name) for name in kinds))
 
 
 def repeat_view_pattern(spark: SparkSession, base: str) -> DataFrame:
