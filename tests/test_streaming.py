@@ -201,6 +201,42 @@ def test_purchase_path_stream_equals_batch(spark):
     assert rejects == actions.rejected_actions(actions.actions(spark, base)).count()
 
 
+def test_purchase_paths_decode_json_records_over_several_batches(spark):
+    from tidecast.streaming.paths import start_purchase_paths
+    base, source, out, ckpt = sf_dir("sf0.01"), _fresh("records"), _fresh("json-paths"), _fresh("json-ckpt")
+    events, rules = os.path.join(source, "events"), os.path.join(source, "rules")
+    stored = actions.actions(spark, base)
+    sent = actions.relay_records(stored).join(stored.select("seq", "arrived_at"), "seq")
+    value = F.to_json(F.struct("channel", F.col("history_purchase_times").alias("historyPurchaseTimes"),
+                               F.col("max_purchase_path_length").alias("maxPurchasePathLength")))
+    changes = spark.read.parquet(os.path.join(base, "channel_rules.parquet")).select(
+        F.col("rule_seq").alias("seq"), value.alias("value"), "arrived_at")
+    # made-up broken messages: cut off, and quoted in the wrong way
+    broken = spark.createDataFrame([(-1, '{"userId":"u","channel":"APP","eventType":"PURCHASE","da'),
+                                    (-2, "{'userId':'u','channel':'APP','eventType':'PURCHASE'}")],
+                                   "seq long, value string").withColumn("arrived_at", F.lit(None).cast("timestamp"))
+    changes.unionByName(broken).coalesce(1).write.parquet(rules)
+    cuts = stored.approxQuantile("seq", [0.3, 0.6], 0.0)
+    parts = [sent.where(F.col("seq") <= cuts[0]).select("seq", "value", "arrived_at").unionByName(broken),
+             sent.where((F.col("seq") > cuts[0]) & (F.col("seq") <= cuts[1])), sent.where(F.col("seq") > cuts[1])]
+    for part in parts:  # each part arrives later and is read after a restart
+        part.select("seq", "value", "arrived_at").coalesce(1).write.mode("append").parquet(events)
+        schema = "seq long, value string, arrived_at timestamp"
+        streams = [spark.readStream.schema(schema).parquet(path) for path in (events, rules)]
+        for q in start_purchase_paths(spark, actions.events_from_records(streams[0]),
+                                      actions.rules_from_records(streams[1]), out, checkpoint=ckpt):
+            jobs.run_available(q)
+    got = {r.purchase_seq: json.loads(r.value)
+           for r in spark.read.json(os.path.join(out, "alerts")).collect()}
+    want = {r.purchase_seq: (r.purchase_path_length, dict(r.event_type_counts))
+            for r in actions.purchase_path_alerts(spark, base).collect()}
+    assert want and {k: (v["purchasePathLength"], v["eventTypeCounts"]) for k, v in got.items()} == want
+    rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    assert rejects.count() == actions.rejected_actions(stored).count() + 2
+    assert rejects.where("seq < 0").count() == 2
+    assert spark.read.parquet(os.path.join(out, "rule_rejects")).count() == 2
+
+
 def test_tracking_stream_matches_batch_upsert(spark):
     from tidecast.plans import tracking as trk
     base = sf_dir("sf0.001")

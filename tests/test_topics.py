@@ -10,16 +10,17 @@ def test_records_survive_the_round_trip(spark):
     records = spark.createDataFrame(rows, "seq long, key string, value string")
     sent = topics.encode_records(records)
     assert [t for _, t in sent.dtypes] == ["binary", "binary", "array<struct<key:string,value:binary>>"]
-    assert [tuple(r) for r in topics.decode_records(sent).collect()] == rows
+    back = topics.decode_records(sent.selectExpr("*", "timestamp'2020-05-01' as timestamp"))
+    assert [tuple(r) for r in back.drop("arrived_at").collect()] == rows
 
 
 def test_messages_of_other_writers_have_no_record_id(spark):
     messages = spark.sql("""
-        select cast('k' as binary) key, cast('v' as binary) value,
+        select cast('k' as binary) key, cast('v' as binary) value, current_timestamp() timestamp,
                cast(headers as array<struct<key: string, value: binary>>) headers
         from values (null), (array()), (array(struct('trace', cast('7' as binary)))),
                     (array(struct('seq', cast('seven' as binary)))) t(headers)""")
-    assert [tuple(r) for r in topics.decode_records(messages).collect()] == [(None, "k", "v")] * 4
+    assert [tuple(r) for r in topics.decode_records(messages).drop("arrived_at").collect()] == [(None, "k", "v")] * 4
 
 
 def test_options():

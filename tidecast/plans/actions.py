@@ -69,6 +69,32 @@ def relay_records(df: DataFrame) -> DataFrame:
     return df.select("seq", F.col("user_id").alias("key"), value.alias("value"))
 
 
+def _fields(schema: str) -> Column:
+    """Fields of the JSON text in ``value``; all are NULL unless the whole text is valid."""
+    parsed = F.from_json("value", f"{schema}, _corrupt_record string", {"allowSingleQuotes": "false"})
+    return F.when(parsed["_corrupt_record"].isNull(), parsed)
+
+
+def events_from_records(records: DataFrame) -> DataFrame:
+    """Behaviour events of topic records (seq, value, arrived_at), the record's text as ``message``.
+
+    A text that isn't valid JSON gives an event without user, which is rejected later.
+    """
+    event = _fields("userId string, channel string, eventType string, eventTime string, data string")
+    return records.select("seq", "arrived_at", F.col("value").alias("message"), event.alias("e")).select(
+        "seq", F.col("e.userId").alias("user_id"), "e.channel", F.col("e.eventType").alias("event_type"),
+        F.col("e.eventTime").alias("event_time"), "e.data", "arrived_at", "message")
+
+
+def rules_from_records(records: DataFrame) -> DataFrame:
+    """Channel rules of topic records (seq, value, arrived_at); invalid JSON gives no channel."""
+    rule = _fields("channel string, historyPurchaseTimes int, maxPurchasePathLength int")
+    return records.select(F.col("seq").alias("rule_seq"), "arrived_at", F.col("value").alias("message"),
+                          rule.alias("r")).select(
+        "rule_seq", "r.channel", F.col("r.historyPurchaseTimes").alias("history_purchase_times"),
+        F.col("r.maxPurchasePathLength").alias("max_purchase_path_length"), "arrived_at", "message")
+
+
 def action_topic_relay(spark: SparkSession, base: str) -> DataFrame:
     """The relayed topic's content: one keyed JSON record per action."""
     return relay_records(actions(spark, base))

@@ -35,14 +35,15 @@ def encode_records(records: DataFrame) -> DataFrame:
 
 
 def decode_records(messages: DataFrame) -> DataFrame:
-    """Rows (seq, key, value) of a topic's messages; ``seq`` is NULL where the header is missing."""
+    """Rows (seq, key, value, arrived_at) of a topic's messages; ``seq`` is NULL without its header."""
     ids = F.filter("headers", lambda h: h["key"] == ID_HEADER)
     return messages.select(F.get(ids, F.lit(0))["value"].cast("string").try_cast("long").alias("seq"),
-                           F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+                           F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+                           F.col("timestamp").alias("arrived_at"))
 
 
 def read_records(spark: SparkSession, brokers: str, topic: str, **options) -> DataFrame:
-    """Stream of a topic's records (seq, key, value)."""
+    """Stream of a topic's records (seq, key, value, arrived_at)."""
     return decode_records(spark.readStream.format("kafka")
                           .options(**reader_options(brokers, topic, **options)).load())
 

@@ -84,21 +84,33 @@ def closed_paths_stream(events: DataFrame) -> DataFrame:
 
 def run_purchase_paths(spark: SparkSession, base: str, out: str,
                        checkpoint: str | None = None) -> list[StreamingQuery]:
+    """Start the rule, reject and alert queries on the stored tables."""
+    return start_purchase_paths(spark, stream_table(spark, base, "user_actions"),
+                                stream_table(spark, base, "channel_rules"), out, checkpoint)
+
+
+def start_purchase_paths(spark: SparkSession, events: DataFrame, rule_changes: DataFrame, out: str,
+                         checkpoint: str | None = None) -> list[StreamingQuery]:
     """Start the rule, reject and alert queries; alerts land in ``out/alerts`` as JSON
-    records, rejected events in ``out/rejects``, rule versions in ``out/_rules``."""
+    records, rejected events in ``out/rejects``, rules without a channel in
+    ``out/rule_rejects``, rule versions in ``out/_rules``.
+
+    Streams of JSON records are decoded first, by ``actions.events_from_records`` and
+    ``actions.rules_from_records``."""
     use_rocksdb_state(spark)
     root = checkpoint_path(spark, "purchase_paths", checkpoint)
     rules = KeyedTable(spark, os.path.join(out, "_rules"), ["channel", "arrived_at"], ["rule_seq"])
 
     def store_rules(batch: DataFrame, batch_id: int) -> None:
-        rules.upsert(batch.select("channel", "arrived_at", "rule_seq", "history_purchase_times",
-                                  "max_purchase_path_length"), batch_id)
+        batch.where("channel is null").write.mode("overwrite").parquet(
+            os.path.join(out, "rule_rejects", f"batch={batch_id}"))
+        rules.upsert(batch.where("channel is not null").select(
+            "channel", "arrived_at", "rule_seq", "history_purchase_times", "max_purchase_path_length"), batch_id)
 
-    rule_query = (stream_table(spark, base, "channel_rules").writeStream.foreachBatch(store_rules)
+    rule_query = (rule_changes.writeStream.foreachBatch(store_rules)
                   .option("checkpointLocation", os.path.join(root, "rules")).start())
     rule_query.processAllAvailable()
 
-    events = stream_table(spark, base, "user_actions")
     reject_query = (actions.rejected_actions(events).writeStream.format("parquet")
                     .option("path", os.path.join(out, "rejects"))
                     .option("checkpointLocation", os.path.join(root, "rejects")).start())
