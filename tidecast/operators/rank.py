@@ -33,9 +33,17 @@ def top_distinct_values(df: DataFrame, keys: Sequence[str], value: str, item: st
     return top_n(collapsed, keys, [F.desc(value)], n, rank_col)
 
 
+def net_changes(moments: DataFrame, flag: str = "is_add") -> DataFrame:
+    """Add and retract rows between two moments in one table, where ``flag`` is true for
+    the later one. A row present equally often at both moments is left out."""
+    columns = [c for c in moments.columns if c != flag]
+    change = F.count_if(flag) - F.count_if(~F.col(flag))
+    return (moments.groupBy(*columns).agg(change.alias("_change"))
+            .select((F.col("_change") > 0).alias(flag), *columns,
+                    F.explode(F.array_repeat(F.lit(0), F.abs("_change").cast("int"))).alias("_copy"))
+            .drop("_copy"))
+
+
 def changelog(before: DataFrame, after: DataFrame, flag: str = "is_add") -> DataFrame:
     """Add and retract rows turning ``before`` into ``after`` (multiset difference)."""
-    adds = after.exceptAll(before).withColumn(flag, F.lit(True))
-    retracts = before.exceptAll(after).withColumn(flag, F.lit(False))
-    out = adds.unionByName(retracts)
-    return out.select(flag, *before.columns)
+    return net_changes(before.withColumn(flag, F.lit(False)).unionByName(after.withColumn(flag, F.lit(True))), flag)

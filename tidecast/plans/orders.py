@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.times import epoch_ms, hour_start_of_ms
 from tidecast.operators.joins import asof_join, latest_per_key, lookup, range_join
-from tidecast.operators.rank import changelog, top_n
+from tidecast.operators.rank import net_changes, top_n
 from tidecast.operators.scan import running
 from tidecast.operators.sequences import count_windows, greedy_pairs
 from tidecast.sources.tables import read_table
@@ -297,15 +297,22 @@ TOP3_BEFORE_MS = 1588291200000  # 2020-05-01 00:00 UTC
 TOP3_AFTER_MS = 1588377600000   # 2020-05-02 00:00 UTC
 
 
-def top3_at(big: DataFrame, moment_ms: int) -> DataFrame:
-    sales = goods_sales(big.where(F.col("order_time") < moment_ms))
-    return top_n(sales, ["city_id"], [F.desc("sales"), F.asc("goods_id")], 3)
-
-
 def top3_changelog(spark: SparkSession, base: str) -> DataFrame:
-    """Add and retract rows turning the per-city top 3 at one moment into the next."""
-    big = big_orders(spark, base).select("city_id", "goods_id", "price", "order_time")
-    return changelog(top3_at(big, TOP3_BEFORE_MS), top3_at(big, TOP3_AFTER_MS))
+    """Add and retract rows turning the per-city top 3 at one moment into the next.
+
+    One pass over the orders sums the sales up to both moments."""
+    early = F.col("order_time") < TOP3_BEFORE_MS
+    sold = (big_orders(spark, base)
+            .where((F.col("order_time") < TOP3_AFTER_MS) & F.col("city_id").isNotNull() & F.col("goods_id").isNotNull())
+            .groupBy("city_id", "goods_id").agg(
+                F.count_if(early).alias("early_orders"), F.sum(F.when(early, F.col("price"))).alias("early_sales"),
+                F.sum("price").alias("sales")))
+    moments = F.array(
+        F.struct(F.lit(False).alias("is_add"), (F.col("early_orders") > 0).alias("sold"), F.col("early_sales").alias("sales")),
+        F.struct(F.lit(True).alias("is_add"), F.lit(True).alias("sold"), F.col("sales").alias("sales")))
+    sales = (sold.select("city_id", "goods_id", F.explode(moments).alias("m")).where("m.sold")
+             .select("m.is_add", "city_id", "goods_id", F.col("m.sales").cast("long").alias("sales")))
+    return net_changes(top_n(sales, ["is_add", "city_id"], [F.desc("sales"), F.asc("goods_id")], 3))
 
 
 def goods_totals_snapshot(spark: SparkSession, base: str) -> DataFrame:
