@@ -13,7 +13,7 @@ from tests.compare import assert_same
 from tests.conftest import data_root
 
 MODULES = ["page_views", "orders", "payments", "sensors", "actions", "cdc", "tracking",
-           "registry", "documents"]
+           "registry", "documents", "members", "shop_reports", "visits"]
 
 # Columns that hold the moment of the run rather than data.
 RUN_TIME_COLUMNS = {"tracking_route_upsert": ("createtime",)}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.times import floor_ms, ms_to_timestamp
 from tidecast.operators.cluster import kmeans_assign
+from tidecast.operators.scan import previous, running
 from tidecast.operators.sequences import consecutive_hits
 from tidecast.operators.windows import on_time, sliding_starts, with_watermark
 from tidecast.sources.tables import read_table
@@ -21,6 +22,7 @@ SLIDE_MS = 5_000
 DELAY_MS = 5_000
 LATENESS_MS = 5_000
 HOT_CELSIUS = 35.0
+BLOCK_READINGS = 10
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
@@ -99,6 +101,21 @@ def kmeans_sensor_profiles(spark: SparkSession, base: str, k: int = 3,
     return out.select("sensor_id", *features, F.col("prediction").alias("cluster"))
 
 
+def sensor_block_monitor(spark: SparkSession, base: str) -> DataFrame:
+    """One summary per ten consecutive readings of a sensor, with its heat alerts: hot
+    readings directly after another hot one, also over the edge of a block."""
+    rows = readings(spark, base).select("sensor_id", "reading_id",
+                                        F.nanvl("temperature", F.lit(None)).alias("temperature"))
+    rows = previous(rows, ["sensor_id"], "reading_id", ["temperature"])
+    rows = running(rows, ["sensor_id"], "reading_id", F.lit(1), "place", "count", inclusive=False)
+    alert = (F.col("temperature") >= HOT_CELSIUS) & (F.col("prev_temperature") >= HOT_CELSIUS)
+    blocks = rows.groupBy("sensor_id", (F.floor(F.col("place") / BLOCK_READINGS) + 1).alias("block_no")).agg(
+        F.count("*").alias("size"), F.max("reading_id").alias("last_reading_id"),
+        F.avg("temperature").alias("mean_temp"), F.max("temperature").alias("max_temp"),
+        F.count_if(alert).alias("alerts"))
+    return blocks.where(F.col("size") == BLOCK_READINGS).drop("size")
+
+
 # --- Reference SQL (DuckDB dialect) stating what the jobs return ---------------
 
 _SENSOR_WINDOWS_SQL = """
@@ -140,3 +157,14 @@ WITH h AS (
   FROM sensor_readings)
 SELECT sensor_id, reading_id, temperature FROM h WHERE hit AND prev_hit
 """
+
+SENSOR_BLOCK_MONITOR_SQL = """
+WITH r AS (
+  SELECT sensor_id, reading_id, CASE WHEN NOT isnan(temperature) THEN temperature END AS t FROM sensor_readings),
+b AS (
+  SELECT sensor_id, reading_id, t, lag(t) OVER w AS before, (row_number() OVER w - 1) // 10 + 1 AS block_no
+  FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY reading_id))
+SELECT sensor_id, block_no, max(reading_id) AS last_reading_id, avg(t) AS mean_temp, max(t) AS max_temp,
+       count(*) FILTER (t >= 35 AND before >= 35) AS alerts
+FROM b GROUP BY sensor_id, block_no HAVING count(*) = 10
+"""

@@ -8,11 +8,11 @@ tableName, clickType, devicecode, serverVersion, os, param) with the ingest time
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.jsonfields import fields_ci, lower_keys_of, parse_object, with_parsed
-from tidecast.functions.times import TEXT_TIME, format_utc, parse_text_time
+from tidecast.functions.times import TEXT_TIME, format_utc, parse_text_time, utc_day
 from tidecast.operators.joins import latest_per_key
 from tidecast.operators.rank import top_n
 from tidecast.sources.tables import read_table
@@ -48,9 +48,10 @@ def route_events(df: DataFrame) -> DataFrame:
     return d.select("msg_offset", "received_at", *cols)
 
 
-def tracking_reject_reasons(routed: DataFrame) -> DataFrame:
+def tracking_reject_reasons(routed: DataFrame, *columns: str) -> DataFrame:
     """Why a message cannot be loaded: bad JSON, or for a known target a key field
-    that is absent or JSON null. Unknown targets are skipped, not rejected."""
+    that is absent or JSON null. Unknown targets are skipped, not rejected.
+    ``columns`` are kept besides the offset."""
     known = F.coalesce(F.col("target").isin(ROUTE_TARGETS), F.lit(False))
     missing = F.lit(False)
     null_key = F.lit(False)
@@ -60,7 +61,7 @@ def tracking_reject_reasons(routed: DataFrame) -> DataFrame:
     reason = (F.when(~F.col("is_json"), "bad_json")
               .when(known & missing, "missing_key")
               .when(known & null_key, "null_key"))
-    return routed.select("msg_offset", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return routed.select("msg_offset", *columns, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def tracking_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -68,6 +69,14 @@ def tracking_rejects(spark: SparkSession, base: str) -> DataFrame:
     return tracking_reject_reasons(route_events(messages(spark, base))).distinct()
 
 
+def tracking_route_rejects_by_target(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined messages per target table, reason and day of arrival; text that isn't
+    JSON names no target."""
+    routed = route_events(messages(spark, base))
+    once = tracking_reject_reasons(routed, "target", "received_at").dropDuplicates(["msg_offset", "reason"])
+    return once.groupBy("target", "reason", utc_day("received_at").alias("day")).agg(F.count("*").alias("rejects"))
+
+
 def blank_to_default(v: Column) -> Column:
     return F.when((v == "") | (F.lower(v) == "null"), F.lit(BLANK_KEY)).otherwise(v)
 
@@ -200,6 +209,20 @@ def player_daily_active(spark: SparkSession, base: str) -> DataFrame:
         F.countDistinct("playerid").alias("active_players"))
 
 
+def player_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the players first active on a day, how many came back on each later day."""
+    player = _get("playerid")
+    active = (lowered(messages(spark, base)).where(player.isNotNull() & ~player.isin("", "null"))
+              .select(player.alias("playerid"), F.to_date(parse_text_time(_get("collecttime"))).alias("day"))
+              .where(F.col("day").isNotNull()).distinct())
+    first = F.min("day").over(Window.partitionBy("playerid"))
+    back = active.withColumn("cohort_day", first).groupBy(
+        "cohort_day", F.date_diff("day", "cohort_day").alias("day_no")).agg(F.count("*").alias("players"))
+    # every player of a cohort is active on its first day
+    size = F.max(F.when(F.col("day_no") == 0, F.col("players"))).over(Window.partitionBy("cohort_day"))
+    return back.withColumn("cohort_size", size).withColumn("retention", F.col("players") / F.col("cohort_size"))
+
+
 def top_players_per_table(spark: SparkSession, base: str) -> DataFrame:
     """Top three players per table by distinct tracked events (repeats count once)."""
     d = _player_rows(messages(spark, base))
@@ -269,8 +292,8 @@ SELECT 'lower' AS mode, lower(token) AS token, count(*) AS count FROM t WHERE to
 GROUP BY lower(token)
 """
 
-TRACKING_REJECTS_SQL = """
-WITH m AS (
+_REJECTS_SQL = """
+m AS (
   SELECT DISTINCT msg_offset, message FROM tracking_messages),
 j AS (
   SELECT msg_offset, coalesce(CASE WHEN json_valid(message) THEN json_type(message) END = 'OBJECT', false) AS ok,
@@ -283,17 +306,41 @@ k AS (
            AS keys
   FROM j),
 r AS (
-  SELECT msg_offset,
+  SELECT msg_offset, target,
     CASE WHEN NOT k.ok THEN 'bad_json'
          WHEN target IN ('ods.game_click_stat', 'ods.game_login_log', 'ods.game_pay_log') THEN
            CASE WHEN len(list_distinct(list_transform(keys, lambda x: lower(x)))) < 3 THEN 'missing_key'
                 WHEN len(list_filter(keys, lambda x: json_type(j.j, '$."' || x || '"') = 'NULL')) > 0
                   THEN 'null_key' END
     END AS reason
-  FROM k JOIN j USING (msg_offset))
+  FROM k JOIN j USING (msg_offset))"""
+
+TRACKING_REJECTS_SQL = f"""
+WITH {_REJECTS_SQL}
 SELECT msg_offset, reason FROM r WHERE reason IS NOT NULL
 """
 
+TRACKING_ROUTE_REJECTS_BY_TARGET_SQL = f"""
+WITH {_REJECTS_SQL},
+a AS (SELECT msg_offset, min(received_at) AS received_at FROM tracking_messages GROUP BY msg_offset)
+SELECT target, reason, CAST(received_at AS DATE) AS day, count(*) AS rejects
+FROM r JOIN a USING (msg_offset) WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+PLAYER_RETENTION_SQL = f"""
+WITH {_LOWERED_SQL},
+a AS (
+  SELECT DISTINCT j->>'playerid' AS playerid,
+         CAST(try_strptime(left(j->>'collecttime', 19), '%Y-%m-%d %H:%M:%S') AS DATE) AS day
+  FROM l WHERE j->>'playerid' NOT IN ('', 'null')),
+c AS (SELECT playerid, min(day) AS cohort_day FROM a GROUP BY playerid),
+s AS (SELECT cohort_day, count(*) AS cohort_size FROM c GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_no, count(*) AS players, cohort_size,
+       count(*) / cohort_size AS retention
+FROM a JOIN c USING (playerid) JOIN s USING (cohort_day)
+WHERE day IS NOT NULL GROUP BY cohort_day, day, cohort_size
+"""
+
 _WIDE_SQL = f"""
 {_LOWERED_SQL},
 w AS (
