@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm.sieve import key_bitmap, sift
+from tidecast.llm.sieve import key_bitmap, marked, sift
 from tidecast.llm.words import Texts, mix, span_hashes, text_chunks
 from tidecast.session import cut_lineage
 from tidecast.sources.tables import read_table
@@ -186,15 +186,21 @@ def _compare(members: list[tuple[bytes, tuple]], length: int) -> Iterator[tuple[
         yield key, start + int(inner[a]), start + int(inner[b]) + length
 
 
-def _places(length: int):
-    """Picked places of every row, each with a hash of the bytes that follow it."""
+def _places(length: int, wanted: np.ndarray | None = None):
+    """Picked places of every row, each with a hash of the bytes that follow it.
+
+    With the bitmap ``wanted``, places whose hash can't be in it are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_chunks(batch["text"]):
                 place, _, _ = picked_places(texts, length)
-                row = np.searchsorted(texts.bounds, place, side="right") - 1
                 ahead = span_hashes(texts, place, place + length // 2, lower=False)
+                if wanted is not None:
+                    keep = marked(ahead.view(np.int64), wanted)
+                    place, ahead = place[keep], ahead[keep]
+                row = np.searchsorted(texts.bounds, place, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [batch["text_key"].take(pa.array(row + texts.first_row)),
                      pa.array(place - texts.bounds[row]), pa.array(ahead.view(np.int64))],
@@ -281,10 +287,13 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             .select("text", F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("text_key")))
     texts = cut_lineage(long.select("row_key", "text_key", F.octet_length("text").alias("bytes")))
     whole = texts.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("row_key").alias("row_key"))
-    places = long.select("text", "text_key").mapInArrow(_places(length), "text_key long, place long, ahead long")
+    keyed, schema = long.select("text", "text_key"), "text_key long, place long, ahead long"
     spot = F.struct("text_key", "place")
-    again = (places.groupBy("ahead").agg(F.min(spot).alias("low"), F.max(spot).alias("high"))
-             .where("low <> high").select("ahead"))
+    # written first, so that the join below can split the places of a very common passage
+    again = cut_lineage(keyed.mapInArrow(_places(length), schema).groupBy("ahead")
+                        .agg(F.min(spot).alias("low"), F.max(spot).alias("high"))
+                        .where("low <> high").select("ahead"))
+    places = keyed.mapInArrow(_places(length, key_bitmap(again, "ahead")), schema)
     wanted = cut_lineage(places.join(again, "ahead").groupBy("text_key").agg(F.collect_set("place").alias("places"))
                          .join(whole, "text_key").select("row_key", "places"))
     parts = max(1, int((wanted.agg(F.sum(F.size("places"))).first()[0] or 0) * 5 * length // 4 // RUN_BYTES) + 1)
