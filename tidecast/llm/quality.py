@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs carry a guarantee against rejecting good text.
 
 Each rule compares one figure of a text (symbols, repeated lines, repeated phrases, word
-length) with a cutoff. On labelled documents, an exact binomial test per language and
-candidate cutoff shows whether fewer than a set share of good texts would be rejected.
-The lowest cutoff that passes is used; the error level is divided among all tests made.
+length) with a cutoff. The cutoffs of all rules fall together along one fixed path. On
+labelled documents of a language, an exact binomial test shows at each step whether the
+rules together reject less than a set share of good texts, and the path ends at the last
+step that passes. As its order is fixed, the steps need no division of the error level.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ SYMBOLS = "#*$%&|<>"
 STEPS = 32
 FALSE_REJECTION = 0.02
 ERROR_LEVEL = 0.05
+# customary limits of each figure; halfway down the path, the cutoffs are here
+LIMITS = {"symbols": 0.1, "lines": 0.3, "phrases": 0.3, "long_words": 10 / 32, "short_words": 1 - 3 / 8}
+# word length says nothing where words aren't spaced, so the other rules have a path of their own too
+PATHS = (tuple(LIMITS), ("symbols", "lines", "phrases"))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -122,39 +127,57 @@ def safe_cutoff(rejected: list[int], good: int, rate: float, level: float) -> in
     return None
 
 
+def path(rule: str) -> list[float]:
+    """Cutoffs of a rule, lowest first; the path leads from the last one to the first."""
+    return [LIMITS[rule] ** (2 * (STEPS - s) / STEPS) for s in range(STEPS)]
+
+
+def base_failed() -> Column:
+    """Fewer than 50 words, or more than half of them in repeated phrases."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, rate: float = FALSE_REJECTION,
                 level: float = ERROR_LEVEL) -> dict[tuple[str | None, str], float]:
-    """Cutoff per (language, rule), from all labelled documents with quality 1.
+    """Cutoff per (language, rule), from all labelled documents that pass the base rule.
 
-    All rules of a language together reject less than ``rate`` of its good texts, for
-    all languages at once with probability 1 - ``level``. Without enough labelled
-    texts to prove that, a rule has no cutoff and rejects nothing.
+    All rules of a language together reject less than ``rate`` of its good texts
+    (quality 1) that pass the base rule, for all languages at once with probability
+    1 - ``level``. Of the paths with a proven step, the one that rejects most bad texts
+    (quality 0) is used. Without enough good texts to prove that (about 250 with four
+    languages), a language has no cutoffs and its rules reject nothing.
     """
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    rules = figures()
-    steps = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.floor(f * STEPS).cast("int").alias("step"))
-                                for r, f in rules.items()])).alias("s")
-    rows = (measured.join(good, "doc_id").select("lang", steps).groupBy("lang", "s.rule", "s.step")
-            .count().collect())
-    counts: dict = defaultdict(lambda: [0] * (STEPS + 1))
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    # how many of its path's cutoffs a text reaches, by the rule that reaches most
+    reached = {r: sum((f >= c).cast("int") for c in path(r)) for r, f in figures().items()}
+    tops = [F.greatest(*(reached[r] for r in rules)).alias(f"top_{k}") for k, rules in enumerate(PATHS)]
+    rows = (measured.where(~base_failed()).join(known, "doc_id").select("lang", "quality", *tops)
+            .groupBy("lang", "quality", *(f"top_{k}" for k in range(len(PATHS)))).count().collect())
+    counts: dict = defaultdict(lambda: np.zeros((len(PATHS), 2, STEPS + 1), dtype=np.int64))
     for r in rows:
-        counts[r["lang"], r["rule"]][r["step"]] += r["count"]
+        for k in range(len(PATHS)):
+            counts[r["lang"]][k, r["quality"], r[f"top_{k}"]] += r["count"]
+    level /= len(PATHS)
+    # too few texts for any proof: such languages take no share of the error level
+    tested = {lang: c for lang, c in counts.items() if (1 - rate) ** int(c[0, 1].sum()) <= level}
     found = {}
-    for key, steps_ in counts.items():
-        reach = np.cumsum(steps_[::-1])[::-1].tolist()
-        step = safe_cutoff(reach[1:], reach[0], rate / len(rules), level / (len(counts) * STEPS))
-        if step is not None:
-            found[key] = (step + 1) / STEPS
+    for lang, by_path in tested.items():
+        best = 0
+        for rules, (bad, good) in zip(PATHS, by_path):
+            reach = np.cumsum(good[::-1])[::-1].tolist()
+            step = safe_cutoff(reach[1:], reach[0], rate, level / len(tested))
+            if step is not None and (caught := 1 + int(bad[step + 1:].sum())) > best:
+                best = caught
+                found = {key: cut for key, cut in found.items() if key[0] != lang}
+                found |= {(lang, rule): path(rule)[step] for rule in rules}
     return found
 
 
 def judge(measured: DataFrame, cutoffs: dict[tuple[str | None, str], float]) -> DataFrame:
     """``measured`` plus base_failed and kept.
 
-    base_failed: fewer than 50 words, or more than half of them in repeated phrases.
-    kept: passes that and every rule of its language.
+    kept: passes the base rule and every rule of its language.
     """
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     fires = F.lit(False)
     for name, figure in figures().items():
         cut = F.lit(None).cast("double")
@@ -162,7 +185,7 @@ def judge(measured: DataFrame, cutoffs: dict[tuple[str | None, str], float]) ->
             if rule == name:
                 cut = F.when(F.col("lang").eqNullSafe(F.lit(lang)), F.lit(value)).otherwise(cut)
         fires = fires | F.coalesce(figure >= cut, F.lit(False))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & ~fires)
+    return measured.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~fires)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
