@@ -4,12 +4,13 @@ Every word is looked up three times by hash: as a whole, and by its first
 four and first six bytes, so that inflected forms of one stem share a vector.
 Filters one, two and three words wide slide over the summed vectors, the largest
 response of each filter over the whole text is kept, and a logistic layer turns
-those into a score. Each language gets its own rejection threshold, chosen on
+those into a score. Each language gets its own rejection threshold, chosen on all
 labelled rows that the training didn't see.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm.words import Texts, span_hashes, split_words, text_chunks
+from tidecast.session import cut_lineage
 from tidecast.sources.tables import read_table
 
 SAMPLE_ROWS = 8000
@@ -28,6 +30,7 @@ FILTERS = 4
 DIMENSIONS = 8
 SLOTS = 1 << 17
 MIN_TEXTS = 4
+CUTS = np.linspace(0.2, 0.8, 13)
 
 
 def fold(doc_id: Column) -> Column:
@@ -208,28 +211,47 @@ def _gradients(model: ToxicityModel, rows: list[np.ndarray], toxic: np.ndarray)
     return grads
 
 
-def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float | None:
-    """The cut with the best F1 on labelled scores, between 0.2 and 0.8; None without both labels."""
-    if len(set(toxic.tolist())) < 2:
+def best_threshold(counts: np.ndarray) -> float | None:
+    """The cut with the best F1, between 0.2 and 0.8; None without both labels.
+
+    ``counts[t, n]`` is how many texts labelled ``t`` (1: toxic) score at least the first
+    ``n`` of CUTS and no more.
+    """
+    if not counts.sum(axis=1).all():
         return None
-    cuts = np.linspace(0.2, 0.8, 13)
-    hits = np.array([((scores >= c) & (toxic == 1)).sum() for c in cuts])
-    f1 = 2 * hits / (np.array([(scores >= c).sum() for c in cuts]) + toxic.sum())
-    good = cuts[f1 >= f1.max() - 1e-9]
+    clean, hits = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1][:, 1:]
+    f1 = 2 * hits / (clean + hits + counts[1].sum())
+    good = CUTS[f1 >= f1.max() - 1e-9]
     return float(good[len(good) // 2])
 
 
+def set_thresholds(model: ToxicityModel, docs: DataFrame, known: DataFrame) -> None:
+    """Choose the model's thresholds from all ``docs`` with a label in ``known`` (doc_id, toxic)."""
+    reached = sum((F.col("toxic_score") >= float(c)).cast("int") for c in CUTS)
+    rows = (score_documents(docs, model).select("doc_id", "lang", reached.alias("reached"))
+            .join(known, "doc_id").groupBy("lang", "reached", "toxic").count().collect())
+    counts: dict = defaultdict(lambda: np.zeros((2, len(CUTS) + 1), dtype=np.int64))
+    for r in rows:
+        counts[r["lang"] or ""][r["toxic"], r["reached"]] += r["count"]
+    if counts:
+        model.default_threshold = best_threshold(sum(counts.values())) or 0.5
+    cuts = {name: best_threshold(c) for name, c in sorted(counts.items()) if name}
+    model.thresholds = {name: cut for name, cut in cuts.items() if cut is not None}
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Train on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     ``docs`` needs doc_id, text and lang, ``labels`` doc_id and toxic. Rows with a
-    NULL id or label are left out. One row in five sets the thresholds only.
+    NULL id or label are left out. One labelled document in five is never trained on;
+    these and all others outside the sample set the thresholds.
     """
-    chosen = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    sample = docs.select("doc_id", "text", "lang").join(chosen, "doc_id")
-    schema = "toxic int, lang string, keys binary"
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+             .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    place = F.xxhash64("doc_id")
+    chosen = cut_lineage(known.where(F.pmod(place, F.lit(5)) != 0).orderBy(place, "doc_id").limit(max_rows))
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id")
+    schema = "toxic int, keys binary"
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,27 +259,16 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> Toxi
                 keys, first = word_keys(texts)
                 part = batch.slice(texts.first_row, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [part["toxic"].cast(pa.int32()), part["lang"],
+                    [part["toxic"],
                      pa.array([keys[a:b].tobytes() for a, b in zip(first[:-1], first[1:])],
-                              pa.binary())], ["toxic", "lang", "keys"])
+                              pa.binary())], ["toxic", "keys"])
 
     rows = sample.mapInArrow(features, schema).toArrow()
     keys = [np.frombuffer(k.as_buffer(), dtype=np.uint32).reshape(-1, 3) for k in rows["keys"]]
     toxic = rows["toxic"].to_numpy().astype(np.float64)
-    lang = np.array([x or "" for x in rows["lang"].to_pylist()], dtype=object)
     order = np.argsort([hash_of(k) for k in keys], kind="stable")  # rows arrive in any order
-    held = order[::5]
-    used = np.setdiff1d(order, held, assume_unique=True)
-    used = order[np.isin(order, used)]
-    model = train([keys[i] for i in used], toxic[used])
-    if len(held):
-        scores = np.concatenate([_score_keys(model, keys[i]) for i in held])
-        model.default_threshold = best_threshold(scores, toxic[held]) or 0.5
-        for name in sorted(set(lang[held]) - {""}):
-            own = lang[held] == name
-            cut = best_threshold(scores[own], toxic[held][own])
-            if cut is not None:
-                model.thresholds[name] = cut
+    model = train([keys[i] for i in order], toxic[order])
+    set_thresholds(model, docs.select("doc_id", "text", "lang"), known.join(chosen, "doc_id", "left_anti"))
     return model
 
 
@@ -267,16 +278,6 @@ def hash_of(keys: np.ndarray) -> int:
                ) if len(keys) else 0
 
 
-def _score_keys(model: ToxicityModel, keys: np.ndarray) -> np.ndarray:
-    pooled = np.zeros((1, len(WIDTHS) * FILTERS), dtype=np.float32)
-    if len(keys):
-        vectors = model.vectors[model.lookup(keys)].sum(axis=1)
-        first = np.array([0, len(keys)])
-        pooled[0] = np.concatenate([responses(vectors, first, model.filters[w]).max(axis=0)
-                                    for w in WIDTHS])
-    return model.top(pooled)
-
-
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """All columns of ``docs`` plus ``toxic_score`` (0 to 1) and ``toxic_rejected``.
 
