@@ -273,7 +273,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 def document_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Number and digest of each document's token ids, and digest of the bytes they decode to."""
     ranks = read_ranks()
-    both = decode(encode(read_table(spark, base, "documents"), ranks), ranks)
+    both = decode(encode(read_table(spark, base, "documents", spread=True), ranks), ranks)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
