@@ -149,9 +149,8 @@ class BytePairs:
         """Ids (int32) of each text. Strings of special tokens are plain text."""
         words = [self._words(t) for t in texts]
         new = set(chain.from_iterable(words)).difference(self._known)
-        if len(self._known) + len(new) > KNOWN_WORDS:
-            self._known.clear()
-            new = set(chain.from_iterable(words))
+        if len(self._known) + len(new) > KNOWN_WORDS:  # keep what is still in use
+            self._known = {w: self._known[w] for w in set(chain.from_iterable(words)).difference(new)}
         self._known.update(self._encode_words(list(new)))
         return [np.frombuffer(b"".join(map(self._known.__getitem__, w)), dtype=np.int32) for w in words]
 
