@@ -7,6 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidecast.functions.jsonfields import parse_object, with_parsed
 from tidecast.operators.joins import asof_join, lookup, range_join
 from tidecast.operators.lateral import lateral_split
 from tidecast.operators.rank import changelog, top_distinct_values, top_n
@@ -233,3 +234,13 @@ def test_changelog_add_and_retract(spark):
     before = spark.createDataFrame([(1, "a"), (1, "b")], "k int, v string")
     after = spark.createDataFrame([(1, "b"), (1, "c")], "k int, v string")
     assert rows(changelog(before, after), "is_add", "k", "v") == [(False, 1, "a"), (True, 1, "c")]
+
+
+def test_json_is_judged_by_its_whole_text(spark):
+    # made-up messages, some deliberately corrupted
+    valid = {'{"a": 7, "b": [1, {"c": null}]}': {"a": "7", "b": '[1,{"c":null}]'}, ' {"a": null} ': {"a": None}, "[1,2]": {},
+             "5": {}, '"s"': {}, "null": {}, "{}": {}}
+    invalid = ["{'a': 7}", '{"a": 7} x', '{"a": 7', '{"a": 7}}', '{"a": 1},{"b": 2}', '{"a": 1}] x', '{"a": NaN}', "", " ", None]
+    rows = spark.createDataFrame([(t,) for t in [*valid, *invalid]], "message string")
+    parsed = {r.message: r.m for r in with_parsed(rows, {"m": parse_object("message")}).collect()}
+    assert parsed == valid | dict.fromkeys(invalid)

@@ -2,8 +2,9 @@
 
 A message is parsed once into ``map<string,string>``: strings come out unquoted,
 numbers as their text, nested objects and arrays as JSON text and a JSON null
-as NULL. Anything that is not a JSON object (cut-off text, junk, NULL) gives a
-NULL map, which is how the jobs tell rejects apart.
+as NULL. Text that is not valid JSON (cut off, followed by junk, in single quotes)
+gives a NULL map, which is how the jobs tell rejects apart. Valid JSON other than an
+object, such as a number or an array, has no fields and gives an empty map.
 """
 
 from __future__ import annotations
@@ -14,9 +15,24 @@ from pyspark.sql import functions as F
 MAP_SCHEMA = "map<string,string>"
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_object(message: Column | str) -> Column:
-    """Parse a JSON object into a string map; NULL when it is not one."""
-    return F.from_json(message, MAP_SCHEMA)
+    """Fields of a JSON text as a string map; NULL unless the whole text is valid JSON.
+
+    Spark's parser stops after the first complete value. So the text is read as the first
+    of two array elements, and whatever follows a value makes the array invalid.
+    """
+    text = F.col(message) if isinstance(message, str) else message
+
+    def first_of_two(kind: str, second: str) -> Column:
+        found = F.from_json(F.concat(F.lit("["), text, F.lit(f",{second}]")), f"array<{kind}>", STRICT)
+        # the lambda keeps the parse from being repeated for each use of its result
+        return F.get(F.filter(F.array(found), lambda elements: F.size(elements) == 2), F.lit(0))
+
+    return F.coalesce(F.get(first_of_two(MAP_SCHEMA, "{}"), F.lit(0)),
+                      F.when(first_of_two("string", "0").isNotNull(), F.from_json(F.lit("{}"), MAP_SCHEMA)))
 
 
 def with_parsed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -31,12 +47,6 @@ def with_parsed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(packed))
 
 
-
-
-
-
-
-
 def lower_keys_of(message: Column) -> Column:
     """The names of a JSON object's fields, lower-cased, in message order."""
     return F.map_keys(parse_object(F.lower(message)))

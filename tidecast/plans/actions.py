@@ -36,25 +36,22 @@ def actions(spark: SparkSession, base: str) -> DataFrame:
 
 # --- Decoding ---------------------------------------------------------------------
 
-def decode_payload(data: Column) -> tuple[Column, Column, Column, Column]:
-    """(product_id, price, amount, is_reject) from the JSON payload; an undecodable
-    payload is a reject with NULL fields, a NULL payload is not a reject."""
-    parsed = parse_object(data)
-    reject = data.isNotNull() & parsed.isNull()
-    product = F.try_element_at(parsed, F.lit("productId")).try_cast("int")
-    price = F.try_element_at(parsed, F.lit("price")).try_cast("decimal(18,2)")
-    amount = F.try_element_at(parsed, F.lit("amount")).try_cast("decimal(18,2)")
-    return product, price, amount, reject
+def payload_fields(parsed: Column) -> tuple[Column, Column, Column]:
+    """(product_id, price, amount) of a parsed payload; NULL where absent."""
+    return (F.try_element_at(parsed, F.lit("productId")).try_cast("int"),
+            F.try_element_at(parsed, F.lit("price")).try_cast("decimal(18,2)"),
+            F.try_element_at(parsed, F.lit("amount")).try_cast("decimal(18,2)"))
 
 
 def decode_actions(df: DataFrame) -> DataFrame:
     """Typed rows: event time as epoch ms (NULL or empty text gives 0, other
-    unparsable text NULL), payload fields and the reject flag."""
-    product, price, amount, reject = decode_payload(F.col("data"))
-    return df.select("seq", "user_id", "channel", "event_type",
-                     text_to_epoch_ms("event_time").alias("event_ms"),
-                     product.alias("product_id"), price.alias("price"), amount.alias("amount"),
-                     reject.alias("is_reject"))
+    unparsable text NULL), payload fields and the reject flag. A payload that isn't
+    valid JSON is a reject with NULL fields; a NULL payload is none."""
+    product, price, amount = payload_fields(F.col("_payload"))
+    return with_parsed(df, {"_payload": parse_object("data")}).select(
+        "seq", "user_id", "channel", "event_type", text_to_epoch_ms("event_time").alias("event_ms"),
+        product.alias("product_id"), price.alias("price"), amount.alias("amount"),
+        (F.col("data").isNotNull() & F.col("_payload").isNull()).alias("is_reject"))
 
 
 def action_json_decode(spark: SparkSession, base: str) -> DataFrame:
@@ -105,7 +102,7 @@ def action_topic_relay(spark: SparkSession, base: str) -> DataFrame:
 def product_views(df: DataFrame) -> DataFrame:
     """VIEW_PRODUCT rows with a decodable payload naming a product, timed by arrival."""
     views = df.where(F.col("event_type") == "VIEW_PRODUCT")
-    views = with_parsed(views, {"product_id": decode_payload(F.col("data"))[0]})
+    views = with_parsed(views, {"product_id": payload_fields(parse_object("data"))[0]})
     return views.where(F.col("product_id").isNotNull()).select(
         "product_id", epoch_ms("arrived_at").alias("arrived_ms"))
 
@@ -164,7 +161,7 @@ def channel_purchase_funnel(spark: SparkSession, base: str) -> DataFrame:
 def repeat_view_pattern(spark: SparkSession, base: str) -> DataFrame:
     """Users viewing the hot product on two adjacent events; matches overlap."""
     a = actions(spark, base).where(F.col("user_id").isNotNull())
-    product, _p, _a, _r = decode_payload(F.col("data"))
+    product = payload_fields(parse_object("data"))[0]
     rows = a.select("user_id", "seq", product.alias("product_id"), "event_type")
     hit = (F.col("event_type") == "VIEW_PRODUCT") & (F.col("product_id") == HOT_PRODUCT)
     return consecutive_hits(rows, ["user_id"], "seq", hit).select("user_id", "seq")

@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidecast.functions.jsonfields import with_parsed
+from tidecast.functions.jsonfields import parse_object, with_parsed
 from tidecast.functions.times import DAY_MS, epoch_ms, utc_day
 from tidecast.operators.rank import top_n
-from tidecast.plans.actions import _TYPED_SQL, EVENT_TYPES, accepted_actions, actions, decode_payload
+from tidecast.plans.actions import _TYPED_SQL, EVENT_TYPES, accepted_actions, actions, payload_fields
 from tidecast.plans.orders import GOODS_CURRENT_CATALOG_SQL, goods_current_catalog
 
 BOUGHT_TOGETHER = 10
@@ -18,8 +18,9 @@ CART_EVENTS = ["ADD_TO_CART", "REMOVE_FROM_CART", "PURCHASE"]
 
 def product_events(df: DataFrame, event_types: list[str]) -> DataFrame:
     """Events of the given types whose payload names a product, with ``product_id`` and ``amount``."""
-    product, _, amount, _ = decode_payload(F.col("data"))
-    found = with_parsed(df.where(F.col("event_type").isin(event_types)), {"product_id": product, "amount": amount})
+    product, _, amount = payload_fields(F.col("_payload"))
+    parsed = with_parsed(df.where(F.col("event_type").isin(event_types)), {"_payload": parse_object("data")})
+    found = parsed.withColumns({"product_id": product, "amount": amount}).drop("_payload")
     return found.where(F.col("product_id").isNotNull())
 
 
