@@ -76,19 +76,6 @@ def _cut_table(spark, base, name, parts, key):
     return root, lambda: pq.write_table(tables[-1], paths[-1])
 
 
-def test_stream_reads_every_file_of_a_folder_and_later_ones(spark):
-    root, add_last = _cut_table(spark, sf_dir("sf0.001"), "page_views", 4, "view_id")
-    out, ckpt = _fresh("dedup"), _fresh("dedup-ckpt")
-    jobs.run_available(jobs.dedup_stream(spark, root, out, checkpoint=ckpt))
-    add_last()
-    jobs.run_available(jobs.dedup_stream(spark, root, out, checkpoint=ckpt))
-    got = spark.read.parquet(out)
-    keys = ["event_type", "user_id", "platform", "ts"]
-    want = spark.read.parquet(os.path.join(root, "page_views.parquet")).select(*keys).distinct()
-    assert got.count() == want.count()
-    assert got.select(*keys).exceptAll(want).count() == 0
-
-
 def test_pv_uv_publish_survives_a_failure_between_its_two_writes(spark, monkeypatch):
     from tidecast.sources.jdbc import EMBEDDED_URL, new_table_name, read_jdbc
     root, add_last = _cut_table(spark, sf_dir("sf0.001"), "page_views", 4, "view_id")
@@ -258,8 +245,7 @@ def test_tracking_stream_matches_batch_upsert(spark):
                 assert got.get((r.playerid, r.collecttime, r.clicktype, c)) == r[c]
 
 
-def test_decode_and_coldest_streams(spark):
-    from tidecast.plans import sensors
+def test_decode_stream(spark):
     base = sf_dir("sf0.001")
     out = _fresh("decode")
     jobs.run_available(jobs.decode_actions_stream(spark, base, out, checkpoint=_fresh("d")))
@@ -268,13 +254,6 @@ def test_decode_and_coldest_streams(spark):
         decoded.where("is_reject").count()
     assert spark.read.parquet(os.path.join(out, "rows")).count() == \
         decoded.where("not is_reject").count()
-    out = _fresh("cold")
-    jobs.run_available(jobs.coldest_stream(spark, base, out, checkpoint=_fresh("c")))
-    got = KeyedTable(spark, out, ["sensor_id", "window_start"], ["batch_seq"]).read()
-    batch = sensors.sensor_coldest_with_lateness(spark, base)
-    # One micro-batch sees every reading, so it keeps the windows the row-exact job keeps.
-    assert batch.select("sensor_id", "window_start").exceptAll(
-        got.select("sensor_id", "window_start")).count() == 0
 
 
 def test_fx_stream_holds_payments_until_watermark(spark):

@@ -18,11 +18,14 @@ from tidecast.operators.scan import block_rows, running
 
 
 def with_watermark(df: DataFrame, order: str, event_ms: str, delay_ms: int,
-                   out: str = "watermark_ms", block: int | None = None) -> DataFrame:
+                   out: str = "watermark_ms", block: int | None = None,
+                   seen_ms: int | None = None) -> DataFrame:
     """Add ``out``: max ``event_ms`` over rows with a smaller ``order``, minus
-    ``delay_ms``; NULL for the first rows (nothing seen yet)."""
+    ``delay_ms``; NULL for the first rows (nothing seen yet). ``seen_ms`` is the
+    largest event time before all of ``df``, where ``df`` continues a log."""
     seen = running(df, [], order, event_ms, "_wm_seen", how="max", inclusive=False, block=block)
-    return seen.withColumn(out, F.col("_wm_seen") - F.lit(delay_ms)).drop("_wm_seen")
+    latest = F.greatest("_wm_seen", F.lit(seen_ms).cast("long"))
+    return seen.withColumn(out, latest - F.lit(delay_ms)).drop("_wm_seen")
 
 
 def on_time(watermark_ms: Column, window_end_ms: Column, close_after_ms: int = 0) -> Column:

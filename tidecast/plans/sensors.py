@@ -30,22 +30,22 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def readings_with_windows(df: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                          delay_ms: int = DELAY_MS) -> DataFrame:
+                          delay_ms: int = DELAY_MS, seen_ms: int | None = None) -> DataFrame:
     """Each reading with its stream watermark (all readings count) and one row per
     sliding window holding it: ``window_start_ms``, ``joins`` (the window was
     still open when the reading arrived)."""
-    d = with_watermark(df, "reading_id", "ts", delay_ms)
+    d = with_watermark(df, "reading_id", "ts", delay_ms, seen_ms=seen_ms)
     d = d.withColumn("window_start_ms", F.explode(sliding_starts("ts", size_ms, slide_ms)))
     end = F.col("window_start_ms") + F.lit(size_ms)
     return d.withColumn("joins", on_time(F.col("watermark_ms"), end, LATENESS_MS - 1))
 
 
 def coldest_per_window(df: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                       delay_ms: int = DELAY_MS) -> DataFrame:
+                       delay_ms: int = DELAY_MS, seen_ms: int | None = None) -> DataFrame:
     """Per sensor and window, the whole reading with the lowest temperature (ties:
     smallest reading_id) among readings that joined; the final value after all
     late firings."""
-    d = readings_with_windows(df, size_ms, slide_ms, delay_ms)
+    d = readings_with_windows(df, size_ms, slide_ms, delay_ms, seen_ms)
     d = d.where(F.col("joins") & F.col("temperature").isNotNull())
     best = d.groupBy("sensor_id", "window_start_ms").agg(F.min_by(
         F.struct("reading_id", "ts", "temperature"),
@@ -62,10 +62,10 @@ def sensor_coldest_with_lateness(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_readings(df: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                  delay_ms: int = DELAY_MS) -> DataFrame:
+                  delay_ms: int = DELAY_MS, seen_ms: int | None = None) -> DataFrame:
     """Readings too late for every window holding them: the watermark had passed the
     latest such window's end plus the allowed lateness."""
-    d = with_watermark(df, "reading_id", "ts", delay_ms)
+    d = with_watermark(df, "reading_id", "ts", delay_ms, seen_ms=seen_ms)
     last_end = floor_ms("ts", slide_ms) + F.lit(size_ms)
     late = d.where(~on_time(F.col("watermark_ms"), last_end, LATENESS_MS - 1))
     return late.select("reading_id", "sensor_id", "ts", F.col("watermark_ms").alias("watermark"))
@@ -108,12 +108,17 @@ def sensor_block_monitor(spark: SparkSession, base: str) -> DataFrame:
                                         F.nanvl("temperature", F.lit(None)).alias("temperature"))
     rows = previous(rows, ["sensor_id"], "reading_id", ["temperature"])
     rows = running(rows, ["sensor_id"], "reading_id", F.lit(1), "place", "count", inclusive=False)
+    numbered = rows.withColumn("block_no", F.floor(F.col("place") / BLOCK_READINGS) + 1)
+    return block_summaries(numbered).where(F.col("size") == BLOCK_READINGS).drop("size")
+
+
+def block_summaries(rows: DataFrame) -> DataFrame:
+    """One row per (sensor_id, block_no) of readings that know the temperature before theirs."""
     alert = (F.col("temperature") >= HOT_CELSIUS) & (F.col("prev_temperature") >= HOT_CELSIUS)
-    blocks = rows.groupBy("sensor_id", (F.floor(F.col("place") / BLOCK_READINGS) + 1).alias("block_no")).agg(
+    return rows.groupBy("sensor_id", "block_no").agg(
         F.count("*").alias("size"), F.max("reading_id").alias("last_reading_id"),
         F.avg("temperature").alias("mean_temp"), F.max("temperature").alias("max_temp"),
         F.count_if(alert).alias("alerts"))
-    return blocks.where(F.col("size") == BLOCK_READINGS).drop("size")
 
 
 # --- Reference SQL (DuckDB dialect) stating what the jobs return ---------------

@@ -105,20 +105,6 @@ def publish_pv_uv(spark: SparkSession, base: str, out: str, jdbc_url: str | None
             .start())
 
 
-# --- Page-view dedup --------------------------------------------------------------
-
-def dedup_stream(spark: SparkSession, base: str, out: str,
-                 checkpoint: str | None = None) -> StreamingQuery:
-    """Keep the first delivery of every view, however late, NULLs equal to NULLs.
-
-    The state holds one row per distinct view, so it grows with the stream; the state
-    store keeps it on disk.
-    """
-    firsts = stream_table(spark, base, "page_views").dropDuplicates(["event_type", "user_id", "platform", "ts"])
-    return (firsts.writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint_path(spark, "dedup_views", checkpoint)).start())
-
-
 # --- CDC and tracking events into keyed tables --------------------------------------
 
 def apply_cdc_stream(spark: SparkSession, base: str, out: str,
@@ -263,36 +249,3 @@ def decode_actions_stream(spark: SparkSession, base: str, out: str,
     return (stream_table(spark, base, "user_actions").writeStream.foreachBatch(split)
             .option("checkpointLocation", checkpoint_path(spark, "action_decode", checkpoint))
             .start())
-
-
-# --- Coldest readings with allowed lateness ------------------------------------------
-
-def coldest_stream(spark: SparkSession, base: str, out: str, delay: str = "5 seconds",
-                   lateness: str = "5 seconds", checkpoint: str | None = None) -> StreamingQuery:
-    """Coldest reading per sensor per 10 s window sliding every 5 s. The watermark
-    trails by the delay plus the allowed lateness, so a late reading within the
-    lateness re-fires its window; update mode emits the window's new coldest row
-    and the keyed upsert replaces the stored one (latest batch wins)."""
-    readings = stream_table(spark, base, "sensor_readings").where(
-        F.col("temperature").isNotNull()).withColumn("event_time", ms_to_timestamp("ts"))
-    total = f"{_seconds(delay) + _seconds(lateness)} seconds"
-    coldest = readings.withWatermark("event_time", total).groupBy(
-        "sensor_id", F.window("event_time", "10 seconds", "5 seconds").alias("w")).agg(
-        F.min_by(F.struct("reading_id", "ts", "temperature"),
-                 F.struct("temperature", "reading_id")).alias("r"))
-    table = KeyedTable(spark, out, ["sensor_id", "window_start"], ["batch_seq"])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("sensor_id", F.col("w.start").alias("window_start"),
-                            F.col("w.end").alias("window_end"), "r.reading_id", "r.ts",
-                            "r.temperature", F.lit(batch_id).cast("long").alias("batch_seq"))
-        table.upsert(rows, batch_id)
-
-    return (coldest.writeStream.outputMode("update").foreachBatch(upsert)
-            .option("checkpointLocation", checkpoint_path(spark, "sensor_coldest", checkpoint))
-            .start())
-
-
-def _seconds(duration: str) -> int:
-    value, unit = duration.split()
-    return int(value) * (60 if unit.startswith("minute") else 1)
