@@ -11,8 +11,9 @@ from tests.compare import normalise
 from tests.conftest import sf_dir
 from tests.test_streaming import _cut_table, _fresh
 from tidecast.plans import orders, sensors
-from tidecast.streaming import count_windows, lateness
-from tidecast.streaming.jobs import run_available
+from tidecast.sources.jdbc import EMBEDDED_URL, lookup_jdbc, new_table_name, write_jdbc
+from tidecast.streaming import count_windows, keyed_jobs, lateness
+from tidecast.streaming.jobs import declare_page_views, run_available, stream_table
 
 
 def rows(df):
@@ -77,3 +78,45 @@ def test_repeated_records_pass_once_and_their_ids_are_forgotten(spark):
         held += [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]][-1:]
     assert sorted(r.seq for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4, 5, 6]
     assert max(held) == 4 and held[-1] == 2
+
+
+def test_changes_of_the_top_three_add_up_to_the_lists(spark, small):
+    out = run_with_restart(keyed_jobs.city_top3_stream, spark, small, "order_events", "seq")
+    changes = spark.read.parquet(os.path.join(out, "changes"))
+    assert changes.where("not is_add").count() > 0
+    left = changes.groupBy("city_id", "goods_id", "sales").agg(F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("n"))
+    assert left.where("n not in (0, 1)").count() == 0
+    want = orders.city_top3_goods(spark, small)
+    assert rows(left.where("n = 1").drop("n")) == rows(want.select("city_id", "goods_id", "sales"))
+
+
+def test_sql_queries_a_declared_stream(spark, small):
+    declare_page_views(stream_table(spark, small, "page_views"))
+    counts = spark.sql("""
+        SELECT platform, window(event_time, '1 hour').start AS hour, count(*) AS views
+        FROM page_view_stream WHERE platform IS NOT NULL GROUP BY platform, window(event_time, '1 hour')""")
+    name = "hourly_views"
+    run_available(counts.writeStream.outputMode("complete").format("memory").queryName(name)
+                  .option("checkpointLocation", _fresh("hourly")).start())
+    want = (spark.read.parquet(os.path.join(small, "page_views.parquet")).where("ts is not null and platform is not null")
+            .groupBy("platform", F.date_trunc("hour", F.timestamp_millis("ts")).alias("hour")).count())
+    assert rows(spark.table(name)) == rows(want)
+
+
+def test_the_database_joins_the_keys(spark):
+    table, key_table = new_table_name("CITY"), new_table_name("KEYS")
+    cities = spark.createDataFrame([(i, f"city {i}") for i in range(500)], "city_id int, city_desc string")
+    write_jdbc(cities, EMBEDDED_URL, table)
+    for ids in ([3, 3, None, 499, 7000], [], [5]):
+        keys = spark.createDataFrame([(i,) for i in ids], "city_id int")
+        found = lookup_jdbc(keys, EMBEDDED_URL, table, key_table)
+        assert {tuple(r) for r in found.collect()} == {(i, f"city {i}") for i in ids if i is not None and i < 500}
+
+
+def test_orders_are_named_from_a_database(spark, small):
+    table = new_table_name("CITY")
+    current = orders.reload_snapshot(spark.read.parquet(os.path.join(small, "city_loads.parquet")), "max")
+    write_jdbc(current.select("city_id", "city_desc"), EMBEDDED_URL, table)
+    out = run_with_restart(keyed_jobs.city_lookup_stream, spark, small, "order_events", "seq",
+                           jdbc_url=EMBEDDED_URL, jdbc_table=table)
+    assert rows(spark.read.parquet(out).drop("batch")) == rows(orders.city_enrich_lookup(spark, small))

@@ -129,8 +129,8 @@ def city_enrich_changelog_inner(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lookup_seen_keys(facts: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Fetch from ``source`` only the keys that occur in ``facts`` (a semi join, which
-    a JDBC or Parquet source receives as a pushed-down key filter)."""
+    """The rows of ``source`` whose key occurs in ``facts`` (a semi join in Spark; for a
+    table in a database, ``sources.jdbc.lookup_jdbc`` leaves the join to it)."""
     seen = facts.select(key).where(F.col(key).isNotNull()).distinct()
     return source.join(seen, key, "left_semi")
 

@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidecast.functions.times import TEXT_TIME, floor_ms, format_utc, ms_to_timestamp
+from tidecast.functions.times import TEXT_TIME, format_utc
 from tidecast.plans import actions, cdc, documents, tracking
 from tidecast.session import checkpoint_root, cut_lineage
 from tidecast.sources.jdbc import EMBEDDED_DRIVER, read_jdbc, write_jdbc
 from tidecast.sources.keyed import KeyedTable
 from tidecast.sources.tables import table_schema
+from tidecast.streaming.declared import declare_stream
 
 
 def stream_table(spark: SparkSession, base: str, name: str,
@@ -54,16 +55,25 @@ def run_available(query: StreamingQuery, timeout_s: int = 600) -> StreamingQuery
 
 # --- PV/UV published to metric tables ---------------------------------------------
 
-def pv_uv_stream(views: DataFrame, size: str = "30 seconds", delay: str = "10 seconds") -> DataFrame:
-    """Declared stream table: event time cut to seconds, a 10 s watermark and the
-    30 s window aggregate. Exact UV in a stream keeps the set of users per window."""
-    v = views.where(F.col("ts").isNotNull()).withColumn(
-        "event_time", ms_to_timestamp(floor_ms("ts", 1000)))
-    v = v.withWatermark("event_time", delay)
-    agg = v.groupBy("event_type", F.window("event_time", size).alias("w")).agg(
-        F.count("user_id").alias("pv"), F.size(F.collect_set("user_id")).cast("long").alias("uv"))
-    return agg.select("event_type", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "pv", "uv")
+PV_UV_STATEMENT = """
+SELECT event_type, window.start AS window_start, window.end AS window_end,
+       count(user_id) AS pv, CAST(size(collect_set(user_id)) AS BIGINT) AS uv
+FROM page_view_stream
+GROUP BY event_type, window(event_time, '30 seconds')
+"""
+
+
+def declare_page_views(views: DataFrame, delay: str = "10 seconds") -> DataFrame:
+    """Page views as the stream table ``page_view_stream``, with event time cut to seconds."""
+    return declare_stream(views.where(F.col("ts").isNotNull()), "page_view_stream",
+                          {"event_time": "timestamp_millis(ts - pmod(ts, 1000))"}, ("event_time", delay))
+
+
+def pv_uv_stream(views: DataFrame) -> DataFrame:
+    """Page views and visitors per event type and 30 s window. Exact UV in a stream keeps
+    the set of users per window until the watermark has passed it."""
+    declare_page_views(views)
+    return views.sparkSession.sql(PV_UV_STATEMENT)
 
 
 def append_missing(rows: DataFrame, url: str, table: str, keys: list[str]) -> None:

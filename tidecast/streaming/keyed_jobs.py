@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidecast.functions.times import epoch_ms
 from tidecast.operators.joins import asof_join, lookup
-from tidecast.operators.rank import top_n
+from tidecast.operators.rank import changelog, top_n
 from tidecast.plans import actions, orders, tracking
+from tidecast.sources.jdbc import lookup_jdbc, new_table_name
 from tidecast.sources.keyed import KeyedTable
 from tidecast.sources.tables import read_table
 from tidecast.streaming.jobs import checkpoint_path, stream_table
@@ -111,7 +112,10 @@ def city_top3_stream(spark: SparkSession, base: str, out: str,
                      checkpoint: str | None = None) -> StreamingQuery:
     """Running sales per (city, goods) kept by the streaming aggregate; after every
     batch the updated totals are upserted, and the top 3 of each touched city is
-    recomputed from the stored totals and upserted by (city, rank)."""
+    recomputed from the stored totals and upserted by (city, rank).
+
+    ``out/changes`` is the result's changelog: what each batch retracts from the lists of the
+    cities it touched, and what it adds. Applied in order, it gives the current lists."""
     totals = KeyedTable(spark, os.path.join(out, "_sales"), ["city_id", "goods_id"], ["batch_seq"])
     top = KeyedTable(spark, os.path.join(out, "top3"), ["city_id", "rank"], ["batch_seq"])
     big = stream_table(spark, base, "order_events").where(
@@ -126,8 +130,16 @@ def city_top3_stream(spark: SparkSession, base: str, out: str,
             stored = totals.read(changed.schema).join(touched, "city_id", "left_semi")
             best = top_n(stored, ["city_id"], [F.desc("sales"), F.asc("goods_id")], 3,
                          rank_col="rank")
-            top.upsert(best.select("city_id", F.col("rank").cast("int").alias("rank"), "goods_id",
-                                   "sales", "batch_seq"), batch_id)
+            best = best.select("city_id", F.col("rank").cast("int").alias("rank"), "goods_id", "sales",
+                               F.lit(batch_id).cast("long").alias("batch_seq")).persist()
+            if top.last_batch() < batch_id:  # else the lists already hold this batch, and so do the changes
+                listed = top.read(best.schema)
+                listed = best.limit(0) if listed is None else listed.join(touched, "city_id", "left_semi")
+                columns = ["city_id", "goods_id", "sales"]
+                changelog(listed.select(*columns), best.select(*columns)).write.mode("overwrite").parquet(
+                    os.path.join(out, "changes", f"batch={batch_id}"))
+            top.upsert(best, batch_id)
+            best.unpersist()
         finally:
             changed.unpersist()
 
@@ -161,15 +173,22 @@ def table_folder(target: str) -> str:
 
 
 def city_lookup_stream(spark: SparkSession, base: str, out: str,
-                       checkpoint: str | None = None) -> StreamingQuery:
+                       checkpoint: str | None = None, jdbc_url: str | None = None,
+                       jdbc_table: str | None = None) -> StreamingQuery:
     """Name each micro-batch's orders by looking up only the city ids that batch
-    carries in the city source as it stands at that moment (its latest reload);
-    a miss gives '' and is looked up again in later batches, never remembered."""
+    carries in the city source as it stands at that moment; a miss gives '' and is
+    looked up again in later batches, never remembered. The source is the latest
+    reload or, if given, the SQL table (city_id, city_desc)."""
+    key_table = new_table_name("CITY_KEYS")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         facts = batch.select("seq", "city_id")
-        current = orders.reload_snapshot(read_table(spark, base, "city_loads"), "max")
-        named = lookup(facts, orders.lookup_seen_keys(facts, current, "city_id"), ["city_id"],
-                       defaults={"city_desc": ""})
+        if jdbc_url and jdbc_table:
+            found = lookup_jdbc(facts.select("city_id"), jdbc_url, jdbc_table, key_table)
+        else:
+            current = orders.reload_snapshot(read_table(spark, base, "city_loads"), "max")
+            found = orders.lookup_seen_keys(facts, current, "city_id")
+        named = lookup(facts, found, ["city_id"], defaults={"city_desc": ""})
         named.select("seq", "city_id", "city_desc").write.mode("overwrite").parquet(
             os.path.join(out, f"batch={batch_id}"))
 
