@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.compare import normalise
 from tests.conftest import sf_dir
 from tests.test_streaming import _cut_table, _fresh
-from tidecast.plans import orders, sensors
+from tidecast.plans import orders, sensors, shop_reports
 from tidecast.sources.jdbc import EMBEDDED_URL, lookup_jdbc, new_table_name, write_jdbc
-from tidecast.streaming import count_windows, keyed_jobs, lateness
+from tidecast.streaming import count_windows, keyed_jobs, lateness, steps
 from tidecast.streaming.jobs import declare_page_views, run_available, stream_table
 
 
@@ -120,3 +120,9 @@ def test_orders_are_named_from_a_database(spark, small):
     out = run_with_restart(keyed_jobs.city_lookup_stream, spark, small, "order_events", "seq",
                            jdbc_url=EMBEDDED_URL, jdbc_table=table)
     assert rows(spark.read.parquet(out).drop("batch")) == rows(orders.city_enrich_lookup(spark, small))
+
+
+def test_direct_purchases_survive_a_restart(spark, mid):
+    out = run_with_restart(steps.direct_purchase_stream, spark, mid, "user_actions", "seq")
+    want = shop_reports.direct_purchases(spark, mid)
+    assert want.count() > 0 and rows(spark.read.parquet(out).drop("batch")) == rows(want)

@@ -128,3 +128,18 @@ def consecutive_hits(df: DataFrame, keys: Sequence[str], order: str, hit: Column
     d = previous(d, keys, order, ["_hit"], prefix="_p", block=block)
     return d.where(F.col("_hit") & F.coalesce(F.col("_p_hit"), F.lit(False))).drop(
         "_hit", "_p_hit", "_pexists")
+
+
+def step_sequences(df: DataFrame, keys: Sequence[str], order: str, steps: Sequence[Column], cols: Sequence[str],
+                   out: str = "rows", block: int | None = None) -> DataFrame:
+    """Rows that end a sequence: adjacent rows of a key, each fulfilling one of ``steps`` in turn.
+
+    Adds ``out``, an array with ``cols`` of the sequence's rows, first to last. Each further
+    step takes one blocked previous-row scan, so a hot key still spreads over many tasks.
+    """
+    own = F.array(F.struct(*cols))
+    d = df.withColumn(out, F.when(steps[0], own))
+    for step in steps[1:]:
+        d = previous(d, keys, order, [out], prefix="_before_", block=block)
+        d = d.withColumn(out, F.when(step, F.concat(f"_before_{out}", own))).drop(f"_before_{out}", "_before_exists")
+    return d.where(F.col(out).isNotNull())

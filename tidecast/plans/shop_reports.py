@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidecast.functions.jsonfields import parse_object, with_parsed
 from tidecast.functions.times import DAY_MS, epoch_ms, utc_day
 from tidecast.operators.rank import top_n
+from tidecast.operators.sequences import step_sequences
 from tidecast.plans.actions import _TYPED_SQL, EVENT_TYPES, accepted_actions, actions, payload_fields
 from tidecast.plans.orders import GOODS_CURRENT_CATALOG_SQL, goods_current_catalog
 
@@ -24,6 +25,29 @@ def product_events(df: DataFrame, event_types: list[str]) -> DataFrame:
     return found.where(F.col("product_id").isNotNull())
 
 
+EVENT_CONTENT = ["user_id", "channel", "event_type", "event_time", "data", "arrived_at"]
+DIRECT_STEPS = ["VIEW_PRODUCT", "ADD_TO_CART", "PURCHASE"]
+
+
+def events_with_product(df: DataFrame) -> DataFrame:
+    """Events of known users whose payload names a product, with ``product_id``."""
+    parsed = with_parsed(df.where(F.col("user_id").isNotNull()), {"_payload": parse_object("data")})
+    return parsed.withColumn("product_id", payload_fields(F.col("_payload"))[0]).drop("_payload").where(
+        F.col("product_id").isNotNull())
+
+
+def direct_purchases(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases made directly: a user views a product, puts it in the cart and buys it,
+    without any other event of theirs on that product in between. An event sent again, equal
+    in all but its offset, counts once."""
+    events = events_with_product(actions(spark, base)).groupBy(*EVENT_CONTENT, "product_id").agg(F.min("seq").alias("seq"))
+    steps = [F.col("event_type") == kind for kind in DIRECT_STEPS]
+    found = step_sequences(events, ["user_id", "product_id"], "seq", steps, ["seq", "arrived_at"], out="path")
+    return found.select(F.col("seq").alias("purchase_seq"), F.col("path")[1]["seq"].alias("cart_seq"),
+                        F.col("path")[0]["seq"].alias("view_seq"), "user_id", "product_id",
+                        F.col("path")[0]["arrived_at"].alias("viewed_at"), F.col("arrived_at").alias("purchased_at"))
+
+
 def product_daily_report(spark: SparkSession, base: str) -> DataFrame:
     """Views, cart changes, purchases and revenue per product and day, under the current name.
 
@@ -149,3 +173,17 @@ SELECT user_id, channel, CAST(sum(n) AS INTEGER) AS path_length,
        map_from_entries(list((event_type, n))) AS event_type_counts
 FROM k GROUP BY user_id, channel
 """
+
+DIRECT_PURCHASES_SQL = f"""
+WITH {_TYPED_SQL},
+e AS (
+  SELECT user_id, TRY_CAST(j ->> 'productId' AS INTEGER) AS product_id, event_type, arrived_at, min(seq) AS seq
+  FROM t WHERE user_id IS NOT NULL AND TRY_CAST(j ->> 'productId' AS INTEGER) IS NOT NULL
+  GROUP BY user_id, channel, event_type, event_time, data, arrived_at, j),
+s AS (
+  SELECT *, lag(event_type) OVER w AS type_1, lag(event_type, 2) OVER w AS type_2, lag(seq) OVER w AS cart_seq,
+         lag(seq, 2) OVER w AS view_seq, lag(arrived_at, 2) OVER w AS viewed_at
+  FROM e WINDOW w AS (PARTITION BY user_id, product_id ORDER BY seq))
+SELECT seq AS purchase_seq, cart_seq, view_seq, user_id, product_id, viewed_at, arrived_at AS purchased_at
+FROM s WHERE event_type = 'PURCHASE' AND type_1 = 'ADD_TO_CART' AND type_2 = 'VIEW_PRODUCT'
+"""
