@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 # dates and metric bounds are printed in UTC.
 UTC_CONF = {"spark.sql.session.timeZone": "UTC"}
 
+# Rows for Python workers travel in batches of so many bytes at most, unless the session says
+# otherwise; by number of rows alone, a batch of long texts could take any amount of memory.
+BATCH_CONF = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 DEFAULT_CONF = {
     **UTC_CONF,
     "spark.sql.adaptive.enabled": "true",
@@ -34,10 +38,14 @@ def build_session(app: str = "tidecast", master: str | None = None,
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; the jobs' date and text-time rules assume it."""
+    """Pin the session time zone to UTC, which the jobs' date and text-time rules assume,
+    and bound the batches for Python workers where the session doesn't."""
     for key, value in UTC_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    for key, value in BATCH_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
