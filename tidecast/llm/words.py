@@ -79,6 +79,7 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Te
         end = min(max(end, row + 1), len(column))
         yield Texts(row, raw[bounds[row]:bounds[end]], bounds[row:end + 1] - bounds[row])
         row = end
+    pa.default_memory_pool().release_unused()  # long-lived workers would keep it
 
 
 @dataclass
