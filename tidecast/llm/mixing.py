@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm.ranks import BUCKET_ROWS, running_total
+from tidecast.llm.ranks import BUCKET_ROWS, running_total, unused_names
 from tidecast.llm.words import split_words, text_chunks
 from tidecast.session import cut_lineage
 from tidecast.sources.tables import read_table
@@ -109,8 +109,9 @@ def take(docs: DataFrame, block: int = BLOCK_WORDS) -> tuple[DataFrame, Plan]:
     """Words that the mix takes from every row of ``docs`` (doc_id, text, source).
 
     Returns doc_id, place (hash that orders a source's stream), source index, size,
-    first and again (words taken in the first and second reading), and the plan. Rows
-    without words are kept with zeros. The list of sources is held in memory; rows
+    first and again (words taken in the first and second reading), first_slot and
+    again_slot (slots of the schedule at which these begin), and the plan. Rows without
+    words are kept with zeros and without slots. The list of sources is held in memory; rows
     are not.
     """
     spark = docs.sparkSession
@@ -138,12 +139,15 @@ def take(docs: DataFrame, block: int = BLOCK_WORDS) -> tuple[DataFrame, Plan]:
     read = (parts.join(schedule(spark, plan, block), ["source", "block"])
             .groupBy("source", "before")
             .agg(F.sum(F.when(F.col("reading") == 0, words).otherwise(0)).alias("first"),
-                 F.sum(F.when(F.col("reading") > 0, words).otherwise(0)).alias("again")))
+                 F.sum(F.when(F.col("reading") > 0, words).otherwise(0)).alias("again"),
+                 F.min(F.when(F.col("reading") == 0, F.col("slot"))).alias("first_slot"),
+                 F.min(F.when(F.col("reading") > 0, F.col("slot"))).alias("again_slot")))
     columns = ["doc_id", "place", "source", "size"]
-    zero = F.lit(0).cast("long")
+    zero, none = F.lit(0).cast("long"), F.lit(None).cast("long")
     taken = (streams.join(read, ["source", "before"], "left")
-             .select(*columns, F.coalesce("first", zero).alias("first"), F.coalesce("again", zero).alias("again"))
-             .union(rows.where("size = 0").select(*columns, zero, zero)))
+             .select(*columns, F.coalesce("first", zero).alias("first"), F.coalesce("again", zero).alias("again"),
+                     "first_slot", "again_slot")
+             .union(rows.where("size = 0").select(*columns, zero, zero, none, none)))
     return taken, plan
 
 
@@ -155,37 +159,40 @@ def _cut(text: str, words: int) -> str:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mixed corpus, with the columns of ``docs``.
+    """The mixed corpus, with the columns of ``docs``, in the order of the schedule.
 
-    A document is there once for each reading that takes words from it, so at most
+    So any stretch of it holds the sources in about their target shares. A document is there once for each reading that takes words from it, so at most
     twice. Where a source's quota ends inside a document, that copy is cut after the
     last word taken; n_chars, if present, follows the text. Documents without words
     take no part.
     """
     taken, plan = take(docs)
+    taken = cut_lineage(taken)
+    names = docs.columns
+    place, reading, slot = unused_names(docs, "place", "reading", "slot")
     edge = (taken.where("size > 0").groupBy("source").agg(
         F.max(F.when(F.col("first") > 0, F.struct("place", "doc_id", "size", F.col("first").alias("words")))).alias("e0"),
         F.max(F.when(F.col("again") > 0, F.struct("place", "doc_id", "size", F.col("again").alias("words")))).alias("e1")))
     edges = {r["source"]: [e and (e["place"], e["doc_id"], e["words"], e["size"]) for e in (r["e0"], r["e1"])]
              for r in edge.collect()}
     ends = {plan.names[i]: e for i, e in edges.items()}
-    names = docs.columns
 
     def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = np.concatenate([np.diff(split_words(t).first) for t in text_chunks(batch["text"])]
                                     or [np.zeros(0, np.int64)])
-            rows, cuts = [], {}
-            keys = zip(batch["source"].to_pylist(), batch["_place"].to_pylist(), batch["doc_id"].to_pylist(),
+            rows, readings, cuts = [], [], {}
+            keys = zip(batch["source"].to_pylist(), batch[place].to_pylist(), batch["doc_id"].to_pylist(),
                        counts.tolist())
-            for i, (source, place, doc_id, size) in enumerate(keys):
-                for end in ends.get(source, []) if size else []:
-                    own = (place, doc_id is not None, doc_id or 0, size)
+            for i, (source, hashed, doc_id, size) in enumerate(keys):
+                for n, end in enumerate(ends.get(source, []) if size else []):
+                    own = (hashed, doc_id is not None, doc_id or 0, size)
                     if end and own <= (end[0], end[1] is not None, end[1] or 0, end[3]):
                         if own[0] == end[0] and doc_id == end[1] and size == end[3] and end[2] < size:
                             cuts[len(rows)] = end[2]
                         rows.append(i)
-            out = batch.take(pa.array(rows, pa.int64())).select(names)
+                        readings.append(n)
+            out = batch.take(pa.array(rows, pa.int64())).append_column(reading, pa.array(readings, pa.int32()))
             if cuts:
                 text = out["text"].to_pylist()
                 for i, n in cuts.items():
@@ -194,16 +201,21 @@ def mix_documents(docs: DataFrame) -> DataFrame:
                 out = out.set_column(at, out.schema.field(at), pa.array(text, out.schema.field(at).type))
             yield out
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    out = docs.withColumn("_place", F.xxhash64("doc_id")).mapInArrow(copies, fields)
+    keyed = docs.withColumn(place, F.xxhash64("doc_id"))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keyed.schema.fields)
+    slots = (taken.select(F.col("place").alias(place), F.posexplode(F.array("first_slot", "again_slot")).alias(reading, slot))
+             .groupBy(place, reading).agg(F.min(slot).alias(slot)))
+    out = (keyed.mapInArrow(copies, f"{fields}, `{reading}` int").join(slots, [place, reading], "left")
+           .orderBy(slot, place).select(*names))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in names else out
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
-    """Words that the mix takes from each document, with its source's size and target."""
+    """Words that the mix takes from each document, with its source's size and target, and the
+    slot of the schedule at which the document first comes."""
     taken, plan = take(read_table(spark, base, "documents"))
     targets = spark.createDataFrame(list(zip(range(len(plan.names)), plan.sizes, plan.targets)),
                                     "source int, source_size long, target double")
     return taken.join(targets, "source").select(
-        "doc_id", "size", "source_size", "target", (F.col("first") + F.col("again")).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("first") + F.col("again")).alias("taken"), F.col("first_slot").alias("slot"))

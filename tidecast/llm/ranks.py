@@ -1,4 +1,4 @@
-"""Running totals within groups of any size."""
+"""Running totals within groups of any size, and names for helper columns."""
 
 from __future__ import annotations
 
@@ -27,3 +27,15 @@ def running_total(df: DataFrame, group: str, bucket: str, order: Sequence[str],
     return (df.withColumn(out, F.coalesce(F.sum(value).over(inside), F.lit(0)))
             .join(offsets, [group, bucket]).withColumn(out, F.col(out) + F.col("_offset"))
             .drop("_offset"))
+
+
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores appended as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        found.append(name)
+    return found

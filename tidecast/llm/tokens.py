@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -37,6 +38,7 @@ class Encoder:
         ranks = {bytes(byte[c] for c in token): i for token, i in stored["model"]["vocab"].items()
                  if token not in special}
         self._bpe = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._blank = tiktoken.Encoding("blank", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self._bytes = np.zeros(max([*ranks.values(), *special.values()]) + 1, dtype=np.int64)
         for token, i in [*ranks.items(), *((k.encode(), v) for k, v in special.items())]:
             self._bytes[i] = len(token)
@@ -53,6 +55,17 @@ class Encoder:
         flat = np.repeat(first[:-1][which] - total[:-1], count) + np.arange(total[-1])
         return ids[flat], total[np.searchsorted(start, texts.bounds)]
 
+    def _encode(self, text: str) -> list[int]:
+        """Ids of one text. The pattern can't match very long white space, so that is cut out:
+        all of it but its last character, which may open a word, is one part of its own."""
+        ids, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self._bpe.encode(text[at:run.start()], allowed_special="all")
+            ids += self._blank.encode(text[run.start():end])
+            at = end
+        return ids + self._bpe.encode(text[at:], allowed_special="all")
+
     def _distinct(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct pieces in order. Pieces between white space and a word's end are
         encoded as one text and cut apart by their byte lengths, the others one by one."""
@@ -64,12 +77,12 @@ class Encoder:
         joined = np.flatnonzero(joins)
         if len(joined):
             text = b"".join([raw[a:b] for a, b in zip(start[joined].tolist(), end[joined].tolist())])
-            ids = np.array(self._bpe.encode(text.decode(), allowed_special="all"), dtype=np.uint32)
+            ids = np.array(self._encode(text.decode()), dtype=np.uint32)
             edges = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum(end[joined] - start[joined])) + 1
             counts[joined] = np.diff(edges, prepend=0)
             parts.append(ids)
         single = np.flatnonzero(~joins)
-        alone = [self._bpe.encode(raw[a:b].decode(), allowed_special="all")
+        alone = [self._encode(raw[a:b].decode())
                  for a, b in zip(start[single].tolist(), end[single].tolist())]
         counts[single] = [len(x) for x in alone]
         parts.append(np.array([i for x in alone for i in x], dtype=np.uint32))
@@ -81,6 +94,7 @@ class Encoder:
         return np.concatenate(parts)[flat], first
 
 
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
