@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tidecast.llm.components import connected
 from tidecast.llm.sieve import key_bitmap, sift
+from tidecast.llm.ranks import unused_names
 from tidecast.llm.words import mix, shingle_sets, text_chunks
 from tidecast.session import cut_lineage
 from tidecast.sources.tables import read_table
@@ -213,13 +214,13 @@ def keep_one_per_group(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     best = rows.where("group_id is not null").groupBy("group_id").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("best"),
         F.count("*").alias("copies"))
-    kept = best.select(F.col("best.row_key").alias("_row_key"), "copies")
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    wordless = rows.where("group_id is null").select(F.col("row_key").alias("_row_key"),
-                                                     F.lit(1).alias("copies")).distinct()
-    stay = keyed.join(kept.union(wordless), "_row_key")
-    repeated = stay.where("copies > 1").dropDuplicates(["_row_key"])
-    return stay.where("copies = 1").union(repeated).drop("_row_key", "copies")
+    key, copies = unused_names(docs, "row_key", "copies")
+    kept = best.select(F.col("best.row_key").alias(key), F.col("copies").alias(copies))
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    wordless = rows.where("group_id is null").select(F.col("row_key").alias(key), F.lit(1).alias(copies)).distinct()
+    stay = keyed.join(kept.union(wordless), key)
+    repeated = stay.where(F.col(copies) > 1).dropDuplicates([key])
+    return stay.where(F.col(copies) == 1).union(repeated).drop(key, copies)
 
 
 def document_components(spark: SparkSession, base: str) -> DataFrame:

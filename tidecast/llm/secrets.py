@@ -3,8 +3,10 @@
 The patterns find assignments, access keys and long hexadecimal strings. Their values
 are labelled credentials; from a bounded sample, one probabilistic automaton per kind
 is inferred by merging prefix-tree states whose outgoing frequencies are statistically
-compatible. Every other long token of letters and digits is then scored by how much better a
-credential automaton explains it than an automaton of ordinary tokens.
+compatible. Every candidate is then scored by how much better a credential automaton explains
+it than an automaton of ordinary tokens. Other long tokens of letters and digits that score like
+credentials are added; matches of the patterns always stay, and those that score like
+ordinary text are counted as unlikely.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.llm.ranks import unused_names
 from tidecast.session import cut_lineage
 from tidecast.sources.tables import read_table
 
@@ -29,6 +32,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
+# Words and numbers joined by separators, such as dates, paths and file names.
+_PART = r"(?:[A-Za-z]+|[0-9]+(?:T[0-9]+)?)"
+COMPOUND = re.compile(f"[+/_=-]*{_PART}(?:[+/_=-]+{_PART})+[+/_=-]*")
 SAMPLE = 600
 MARGIN = 1.0
 REDACTED = "[secret]"
@@ -59,6 +65,18 @@ def other_tokens(text: str, taken: Sequence[tuple]) -> list[tuple[int, int, int,
     return found
 
 
+def ordinary_token(text: str) -> str | None:
+    """A long token that is no credential by its build: the first one made of words and numbers
+    or, if there is none, the first one without digits."""
+    plain = None
+    for m in TOKEN.finditer(text):
+        if not DIGIT.search(m[0]):
+            plain = plain or m[0]
+        elif COMPOUND.fullmatch(m[0]):
+            return m[0]
+    return plain
+
+
 def shape(token: str) -> str:
     """Character classes of a token: digit 9, a-f a, g-z g, A-Z A, anything else itself."""
     return token.translate(_CLASSES)
@@ -203,15 +221,15 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             base.append([dict(zip(("kind", "start", "end", "value"), s)) for s in spans])
             other.append([dict(zip(("kind", "start", "end", "value"), s))
                           for s in other_tokens(text, spans)])
-            word = next((m[0] for m in TOKEN.finditer(text) if not DIGIT.search(m[0])), None)
-            plain.append(word)
+            plain.append(ordinary_token(text))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["row_key"], pa.array(base, _SPAN_TYPE), pa.array(other, _SPAN_TYPE),
              pa.array(plain, pa.string())], ["doc_id", "row_key", "base", "other", "plain"])
 
 
 def scan(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): row_key (hash of both), ``base`` and ``added`` spans.
+    """Per row of ``docs`` (doc_id, text): row_key (hash of both), ``base`` and ``added`` spans,
+    and ``unlikely``, the number of base spans that the automata take for ordinary text.
 
     A span has kind (index in KINDS), start and end in code points and its value. At
     most ``sample`` values of each kind and of ordinary tokens, chosen by hash, train
@@ -230,11 +248,13 @@ def scan(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
         for batch in batches:
             added = [[t for t in row if formats.score(t["value"]) >= formats.cut] for row in
                      batch["other"].to_pylist()]
+            unlikely = [sum(formats.score(s["value"]) < 0 for s in row) if formats.credentials else 0
+                        for row in batch["base"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["row_key"], batch["base"], pa.array(added, _SPAN_TYPE)],
-                ["doc_id", "row_key", "base", "added"])
+                [batch["doc_id"], batch["row_key"], batch["base"], pa.array(added, _SPAN_TYPE),
+                 pa.array(unlikely, pa.int64())], ["doc_id", "row_key", "base", "added", "unlikely"])
 
-    return rows.drop("plain").mapInArrow(judge, f"doc_id long, row_key long, base {_SPAN}, added {_SPAN}")
+    return rows.drop("plain").mapInArrow(judge, f"doc_id long, row_key long, base {_SPAN}, added {_SPAN}, unlikely long")
 
 
 def _listed(spans) -> F.Column:
@@ -259,10 +279,10 @@ def redact(docs: DataFrame) -> DataFrame:
 
     All rows and columns stay. Overlapping secrets become one mark.
     """
-    spans = scan(docs).select("row_key", F.concat("base", "added").alias("_spans")).where(
-        F.size("_spans") > 0).dropDuplicates(["row_key"])
-    keyed = docs.withColumn("row_key_", F.xxhash64("doc_id", "text"))
-    joined = keyed.join(spans.withColumnRenamed("row_key", "row_key_"), "row_key_", "left").drop("row_key_")
+    key, found = unused_names(docs, "row_key", "spans")
+    spans = scan(docs).select(F.col("row_key").alias(key), F.concat("base", "added").alias(found)).where(
+        F.size(found) > 0).dropDuplicates([key])
+    joined = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(spans, key, "left").drop(key)
 
     names = docs.columns
 
@@ -270,13 +290,13 @@ def redact(docs: DataFrame) -> DataFrame:
         for batch in batches:
             place = batch.schema.get_field_index("text")
             texts = [t if not s else _redact(t, s) for t, s in
-                     zip(batch["text"].to_pylist(), batch["_spans"].to_pylist())]
+                     zip(batch["text"].to_pylist(), batch[found].to_pylist())]
             columns = list(batch.columns)
             columns[place] = pa.array(texts, batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).select(names)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    out = joined.select(*docs.columns, "_spans").mapInArrow(clean, fields)
+    out = joined.select(*docs.columns, found).mapInArrow(clean, fields)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else out
 
@@ -288,4 +308,4 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     return found.select(
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
-        _listed(F.concat("base", "added")).alias("spans"))
+        _listed(F.concat("base", "added")).alias("spans"), F.col("unlikely").alias("n_unlikely"))
