@@ -1,20 +1,22 @@
 """Secret scanning: fixed patterns plus formats learned from the credentials they find.
 
 The patterns find assignments, access keys and long hexadecimal strings. Their values
-are labelled credentials; from a bounded sample, one probabilistic automaton per kind
-is inferred by merging prefix-tree states whose outgoing frequencies are statistically
-compatible. Every candidate is then scored by how much better a credential automaton explains
-it than an automaton of ordinary tokens. Other long tokens of letters and digits that score like
-credentials are added; matches of the patterns always stay, and those that score like
-ordinary text are counted as unlikely.
+are labelled credentials. One probabilistic automaton per kind is inferred from all of them:
+every place and character class starts as a state of its own, and states whose outgoing
+frequencies are statistically compatible are merged. Every candidate is then scored by how much
+better a credential automaton explains it than the automata of ordinary tokens. Other long
+tokens of letters and digits that score like credentials are added; matches of the patterns
+always stay, and those that score like ordinary text are counted as unlikely.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +37,17 @@ DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 # Words and numbers joined by separators, such as dates, paths and file names.
 _PART = r"(?:[A-Za-z]+|[0-9]+(?:T[0-9]+)?)"
 COMPOUND = re.compile(f"[+/_=-]*{_PART}(?:[+/_=-]+{_PART})+[+/_=-]*")
-SAMPLE = 600
+COMPOUND_KIND, PLAIN_KIND = 3, 4  # ordinary tokens with and without digits, learned apart
+PLACES = 32  # characters behind this place share their states
+MIN_VALUES = 20
 MARGIN = 1.0
 REDACTED = "[secret]"
 
 _SPAN = "array<struct<kind:int,start:int,end:int,value:string>>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()),
                                  ("value", pa.string())]))
+_TOKEN = "array<struct<kind:int,value:string>>"
+_TOKEN_TYPE = pa.list_(pa.struct([("kind", pa.int32()), ("value", pa.string())]))
 
 
 def base_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -65,16 +71,11 @@ def other_tokens(text: str, taken: Sequence[tuple]) -> list[tuple[int, int, int,
     return found
 
 
-def ordinary_token(text: str) -> str | None:
-    """A long token that is no credential by its build: the first one made of words and numbers
-    or, if there is none, the first one without digits."""
-    plain = None
-    for m in TOKEN.finditer(text):
-        if not DIGIT.search(m[0]):
-            plain = plain or m[0]
-        elif COMPOUND.fullmatch(m[0]):
-            return m[0]
-    return plain
+def ordinary_tokens(text: str, taken: Sequence[tuple]) -> set[str]:
+    """Long tokens outside ``taken`` that are no credentials by their build: those without digits
+    and those made of words and numbers."""
+    return {m[0] for m in TOKEN.finditer(text) if (not DIGIT.search(m[0]) or COMPOUND.fullmatch(m[0]))
+            and all(m.end() <= s[1] or m.start() >= s[2] for s in taken)}
 
 
 def shape(token: str) -> str:
@@ -105,113 +106,163 @@ class Automaton:
         return total / (len(token) + 1)
 
 
-def infer(tokens: Sequence[str], alpha: float = 0.01) -> Automaton:
-    """Merge compatible states of the tokens' prefix tree, smallest depth first.
+def count_steps(tokens: Iterable[str]) -> Counter:
+    """How often each (place, class before, class after) occurs; the class is '' outside a token."""
+    found = Counter()
+    for token in tokens:
+        classes = shape(token)
+        found.update(zip(chain(range(PLACES), repeat(PLACES)), chain(("",), classes), chain(classes, ("",))))
+    return found
+
+
+def infer(steps: Mapping[tuple[int, str, str], int], alpha: float = 0.01) -> Automaton:
+    """Merge the compatible states of the tokens that ``steps`` counts, first places first.
 
-    Two states are compatible when the Hoeffding bound at level ``alpha`` can't tell
-    apart their end and class frequencies, here and in all states below them.
+    A state is a place with the class before it. Two states are compatible when the Hoeffding
+    bound at level ``alpha`` can't tell apart their end and class frequencies, here and in all
+    states that have to be merged behind them.
     """
-    kids: list[dict[str, int]] = [{}]
-    visits, ends = [0], [0]
-    for token in tokens:
-        state = 0
-        visits[0] += 1
-        for c in shape(token):
-            if c not in kids[state]:
-                kids[state][c] = len(kids)
-                kids.append({})
-                visits.append(0)
-                ends.append(0)
-            state = kids[state][c]
-            visits[state] += 1
-        ends[state] += 1
+    moves: dict[tuple, dict[str, tuple[int, tuple]]] = defaultdict(dict)
+    for (place, before, after), n in steps.items():
+        moves[place, before][after] = (n, (min(place + 1, PLACES), after))
+    parent = {state: state for state in moves}
     spread = math.sqrt(0.5 * math.log(2 / alpha))
 
-    def differ(x: int, n: int, y: int, m: int) -> bool:
-        return abs(x / n - y / m) > spread * (1 / math.sqrt(n) + 1 / math.sqrt(m))
+    def differ(x: dict, y: dict) -> bool:
+        n, m = (sum(v for v, _ in z.values()) for z in (x, y))
+        bound = spread * (1 / math.sqrt(n) + 1 / math.sqrt(m))
+        return any(abs(x.get(c, (0,))[0] / n - y.get(c, (0,))[0] / m) > bound for c in x.keys() | y.keys())
+
+    def root(state: tuple, joined: dict) -> tuple:
+        while (up := joined.get(state, parent[state])) != state:
+            state = up
+        return state
 
-    def compatible(a: int, b: int) -> bool:
-        todo = [(a, b)]
+    def merge(a: tuple, b: tuple) -> bool:
+        """Merge two states and all that their common classes lead to, or change nothing."""
+        joined, merged, todo = {}, {}, [(a, b)]
         while todo:
-            a, b = todo.pop()
-            n, m = visits[a], visits[b]
-            if differ(ends[a], n, ends[b], m):
+            a, b = sorted(root(s, joined) for s in todo.pop())
+            if a == b:
+                continue
+            x, y = merged.get(a, moves[a]), merged.get(b, moves[b])
+            if differ(x, y):
                 return False
-            for c in kids[a].keys() | kids[b].keys():
-                x, y = kids[a].get(c), kids[b].get(c)
-                if differ(visits[x] if x is not None else 0, n, visits[y] if y is not None else 0, m):
-                    return False
-                if x is not None and y is not None:
-                    todo.append((x, y))
+            todo += [(x[c][1], y[c][1]) for c in sorted(x.keys() & y.keys()) if c]
+            joined[b] = a
+            merged[a] = {c: (x.get(c, (0,))[0] + y.get(c, (0,))[0], (x.get(c) or y[c])[1]) for c in x.keys() | y.keys()}
+        parent.update(joined)
+        moves.update(merged)
         return True
 
-    def fold(a: int, b: int) -> None:
-        """Add the tree below ``b`` to ``a``; ``b`` is always the root of a tree."""
-        todo = [(a, b)]
-        while todo:
-            a, b = todo.pop()
-            visits[a] += visits[b]
-            ends[a] += ends[b]
-            for c, y in kids[b].items():
-                if c in kids[a]:
-                    todo.append((kids[a][c], y))
-                else:
-                    kids[a][c] = y
-
-    kept, i = [0], 0
-    while i < len(kept):
-        state = kept[i]
-        for c in sorted(kids[state]):
-            child = kids[state][c]
-            if child in kept:
-                continue
-            twin = next((k for k in kept if compatible(k, child)), None)
-            if twin is None:
-                kept.append(child)
-            else:
-                kids[state][c] = twin
-                fold(twin, child)
-        i += 1
-        if i == len(kept):  # folding may have hung new trees below earlier states
-            i = next((j for j, k in enumerate(kept) if any(x not in kept for x in kids[k].values())), i)
-    place = {k: n for n, k in enumerate(kept)}
+    kept: list[tuple] = []
+    for state in sorted(moves):
+        if parent[state] == state and not any(merge(k, state) for k in kept if parent[k] == k):
+            kept.append(state)
+    kept = [k for k in kept if parent[k] == k]
+    number = {k: i for i, k in enumerate(kept)}
+    visits = [sum(n for n, _ in moves[k].values()) for k in kept]
     return Automaton(
-        [{c: (place[x], _share(visits, k, kids[k], ends, c)) for c, x in kids[k].items()} for k in kept],
-        [(ends[k] + 0.01) / (visits[k] + 0.05) for k in kept])
-
-
-def _share(visits: list[int], state: int, kids: dict[str, int], ends: list[int], c: str) -> float:
-    """Probability of leaving ``state`` by ``c``, in proportion to what lies behind each class."""
-    total = sum(visits[x] for x in kids.values())
-    return visits[kids[c]] / total * (1 - ends[state] / max(visits[state], 1))
+        [{c: (number[root(to, {})], n / v) for c, (n, to) in moves[k].items() if c} for k, v in zip(kept, visits)],
+        [(moves[k].get("", (0,))[0] + 0.01) / (v + 0.05) for k, v in zip(kept, visits)])
 
 
 @dataclass
 class Formats:
-    """Automata of the credential kinds and of ordinary tokens, and the score that tells them apart."""
+    """Automata of credentials and of ordinary tokens, and the score that tells them apart."""
 
     credentials: list[Automaton]
-    ordinary: Automaton | None
+    ordinary: list[Automaton]
     cut: float = MARGIN
 
     def score(self, token: str) -> float:
-        if not self.credentials or self.ordinary is None:
+        if not self.credentials or not self.ordinary:
             return -math.inf
         return (max(a.log_likelihood(token) for a in self.credentials)
-                - self.ordinary.log_likelihood(token))
+                - max(a.log_likelihood(token) for a in self.ordinary))
+
+
+def _automata(steps: Mapping[int, Counter]) -> Formats:
+    """One automaton for each kind of token with enough values."""
+    models = {k: infer(c) for k, c in sorted(steps.items())
+              if sum(n for (place, _, _), n in c.items() if place == 0) >= MIN_VALUES}
+    return Formats([a for k, a in models.items() if k < COMPOUND_KIND],
+                   [a for k, a in models.items() if k >= COMPOUND_KIND])
+
+
+def _hundredth(score: float) -> int:
+    return math.ceil(100 * score)
+
+
+def choose_cut(reached: Mapping[int, int]) -> float:
+    """The cut that at most one in a thousand ordinary tokens reaches, from their number at
+    each hundredth of a score."""
+    spare = sum(reached.values()) // 1000
+    for step in sorted(reached, reverse=True):
+        spare -= reached[step]
+        if spare < 0:
+            return max(MARGIN, step / 100 + 0.1)
+    return MARGIN
+
+
+def _ordinary_kind(token: str) -> int:
+    return COMPOUND_KIND if DIGIT.search(token) else PLAIN_KIND
 
 
 def learn_formats(credentials: dict[int, list[str]], ordinary: list[str]) -> Formats:
-    """Infer the automata; half of the ordinary tokens only set the cut, which none of them reaches."""
-    models = [infer(sorted(v)) for _, v in sorted(credentials.items()) if len(v) >= 20]
+    """Formats of tokens at hand; half of the ordinary ones only set the cut."""
     ordinary = sorted(ordinary)
-    if not models or len(ordinary) < 20:
-        return Formats([], None)
-    found = Formats(models, infer(ordinary[::2]))
-    found.cut = max(MARGIN, max(map(found.score, ordinary[1::2])) + 0.1)
+    steps = {k: count_steps(v) for k, v in credentials.items()}
+    for kind in (COMPOUND_KIND, PLAIN_KIND):
+        steps[kind] = count_steps(t for t in ordinary[::2] if _ordinary_kind(t) == kind)
+    found = _automata(steps)
+    if found.credentials and found.ordinary:
+        found.cut = choose_cut(Counter(_hundredth(found.score(t)) for t in ordinary[1::2]))
     return found
 
 
+def fit_formats(values: DataFrame) -> Formats:
+    """Formats of all ``values`` (kind, value), each counted once however often it occurs.
+
+    Spark counts the steps of the automata, so only these counts reach the driver, at most a few
+    thousand per kind. Half of the ordinary tokens, chosen by hash, only set the cut.
+    """
+    values = values.distinct().withColumn(
+        "aside", (F.col("kind") >= COMPOUND_KIND) & (F.pmod(F.xxhash64("value"), F.lit(2)) == 1))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps: dict[int, Counter] = defaultdict(Counter)
+        for batch in batches:
+            tokens = defaultdict(list)
+            for kind, value in zip(batch["kind"].to_pylist(), batch["value"].to_pylist()):
+                tokens[kind].append(value)
+            for kind, found in tokens.items():
+                steps[kind].update(count_steps(found))
+        rows = [(kind, *step, n) for kind, c in steps.items() for step, n in c.items()]
+        yield pa.RecordBatch.from_pylist(
+            [dict(zip(("kind", "place", "before", "after", "n"), r)) for r in rows],
+            pa.schema([("kind", pa.int32()), ("place", pa.int32()), ("before", pa.string()),
+                       ("after", pa.string()), ("n", pa.int64())]))
+
+    steps: dict[int, Counter] = defaultdict(Counter)
+    for r in (values.where("not aside").select("kind", "value")
+              .mapInArrow(count, "kind int, place int, before string, after string, n long")
+              .groupBy("kind", "place", "before", "after").agg(F.sum("n").alias("n")).collect()):
+        steps[r.kind][r.place, r.before, r.after] = r.n
+    formats = _automata(steps)
+    if not formats.credentials or not formats.ordinary:
+        return formats
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_hundredth(formats.score(v)) for v in batch["value"].to_pylist()], pa.int32())], ["step"])
+
+    formats.cut = choose_cut({r["step"]: r["count"] for r in values.where("aside").select("value").mapInArrow(
+        score, "step int").groupBy("step").count().collect()})
+    return formats
+
+
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         base, other, plain = [], [], []
@@ -221,28 +272,25 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             base.append([dict(zip(("kind", "start", "end", "value"), s)) for s in spans])
             other.append([dict(zip(("kind", "start", "end", "value"), s))
                           for s in other_tokens(text, spans)])
-            plain.append(ordinary_token(text))
+            plain.append([(_ordinary_kind(t), t) for t in ordinary_tokens(text, spans)])
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["row_key"], pa.array(base, _SPAN_TYPE), pa.array(other, _SPAN_TYPE),
-             pa.array(plain, pa.string())], ["doc_id", "row_key", "base", "other", "plain"])
+             pa.array([[dict(zip(("kind", "value"), t)) for t in row] for row in plain], _TOKEN_TYPE)],
+            ["doc_id", "row_key", "base", "other", "plain"])
 
 
-def scan(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def scan(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): row_key (hash of both), ``base`` and ``added`` spans,
     and ``unlikely``, the number of base spans that the automata take for ordinary text.
 
-    A span has kind (index in KINDS), start and end in code points and its value. At
-    most ``sample`` values of each kind and of ordinary tokens, chosen by hash, train
-    the automata; with too few of either, nothing is added. NULL texts have no spans.
+    A span has kind (index in KINDS), start and end in code points and its value. All values
+    of each kind and all ordinary tokens train the automata; with too few of either, nothing
+    is added. NULL texts have no spans.
     """
     rows = cut_lineage(docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-                       .mapInArrow(_find, f"doc_id long, row_key long, base {_SPAN}, other {_SPAN}, plain string"))
-    values = rows.select(F.explode("base").alias("s")).select("s.kind", "s.value").distinct()
-    pick = lambda df: df.orderBy(F.xxhash64("value"), "value").limit(sample)
-    credentials = {k: [r.value for r in pick(values.where(F.col("kind") == k)).collect()] for k in range(3)}
-    ordinary = [r.value for r in pick(rows.select(F.col("plain").alias("value")).where("plain is not null")
-                                      .distinct()).collect()]
-    formats = learn_formats(credentials, ordinary)
+                       .mapInArrow(_find, f"doc_id long, row_key long, base {_SPAN}, other {_SPAN}, plain {_TOKEN}"))
+    tokens = F.concat(F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["value"].alias("value"))), "plain")
+    formats = fit_formats(rows.select(F.inline(tokens)))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
