@@ -268,6 +268,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> Toxi
     toxic = rows["toxic"].to_numpy().astype(np.float64)
     order = np.argsort([hash_of(k) for k in keys], kind="stable")  # rows arrive in any order
     model = train([keys[i] for i in order], toxic[order])
+    del rows, keys
+    pa.default_memory_pool().release_unused()  # the session would keep it for all later jobs
     set_thresholds(model, docs.select("doc_id", "text", "lang"), known.join(chosen, "doc_id", "left_anti"))
     return model
 
