@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -71,8 +72,10 @@ def _cut_table(spark, base, name, parts, key):
     schema = pq.read_schema(os.path.join(base, f"{name}.parquet"))
     tables = [pa.Table.from_pandas(rows[i * size:(i + 1) * size], schema, preserve_index=False) for i in range(parts)]
     paths = [os.path.join(folder, f"part-{i}.parquet") for i in range(parts)]
-    for path, table in list(zip(paths, tables))[:-1]:
+    for i, (path, table) in enumerate(list(zip(paths, tables))[:-1]):
         pq.write_table(table, path)
+        written = time.time() - parts + i  # a stream reads files in the order of their times
+        os.utime(path, (written, written))
     return root, lambda: pq.write_table(tables[-1], paths[-1])
 
 
