@@ -10,6 +10,7 @@ labelled rows that the training didn't see.
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -56,6 +57,12 @@ def _slot(keys: np.ndarray) -> np.ndarray:
     return ((keys * np.uint32(2654435761)) >> np.uint32(15)).astype(np.int32)
 
 
+def vector_rows(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Row of the word vectors for each key; row 0, all zero, stands for unknown words."""
+    at = _slot(keys)
+    return np.where(slots[at] == keys, at + np.int32(1), np.int32(0))
+
+
 @dataclass
 class ToxicityModel:
     """Word table, filters and output layer; ``thresholds`` are by language."""
@@ -68,15 +75,10 @@ class ToxicityModel:
     thresholds: dict[str, float] = field(default_factory=dict)
     default_threshold: float = 0.5
 
-    def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """Row of ``vectors`` for each key; row 0, all zero, stands for unknown words."""
-        at = _slot(keys)
-        return np.where(self.slots[at] == keys, at + np.int32(1), np.int32(0))
-
     def score(self, texts: Texts) -> np.ndarray:
         """Score of every text; a text without words gets the output layer's constant."""
         keys, first = word_keys(texts)
-        rows = self.lookup(keys)
+        rows = vector_rows(self.slots, keys)
         pooled = np.zeros((len(texts), len(WIDTHS) * FILTERS), dtype=np.float32)
         vectors = self.vectors[rows[:, 0]]
         for k in (1, 2):
@@ -104,29 +106,45 @@ def responses(vectors: np.ndarray, first: np.ndarray, weights: np.ndarray) -> np
     return total
 
 
-def _vocabulary(keys: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slots holding the keys found in several texts, and each slot's log odds."""
-    seen = [np.unique(k) for k in keys]
-    every, count = np.unique(np.concatenate(seen), return_counts=True)
-    marked, hits = np.unique(np.concatenate([k for k, t in zip(seen, toxic) if t]), return_counts=True)
-    bad = np.zeros(len(every))
-    bad[np.searchsorted(every, marked)] = hits
-    rate = toxic.mean()
+def _key_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and key: how many texts hold it, and how many of these are toxic."""
+    for batch in batches:
+        own = [np.unique(np.frombuffer(k, np.uint32)) for k in batch["keys"].to_pylist()]
+        toxic = np.repeat(batch["toxic"].to_numpy(), [len(k) for k in own])
+        every, which, count = np.unique(np.concatenate(own or [np.zeros(0, np.uint32)]),
+                                        return_inverse=True, return_counts=True)
+        hits = np.bincount(which, weights=toxic, minlength=len(every))
+        yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (every, count, hits)],
+                                         ["key", "texts", "hits"])
+
+
+def _vocabulary(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Slots holding the keys found in several ``texts`` (toxic, keys), and each slot's log odds.
+
+    Spark counts the keys; only those that several texts share reach the session.
+    """
+    slots, start = np.zeros(SLOTS, dtype=np.uint32), np.zeros(SLOTS)
+    rate = texts.agg(F.avg("toxic")).first()[0]
+    if not rate or rate == 1:
+        return slots, start
+    found = (texts.select("toxic", "keys").mapInArrow(_key_uses, "key long, texts long, hits long")
+             .groupBy("key").agg(F.sum("texts").alias("texts"), F.sum("hits").alias("hits"))
+             .where(F.col("texts") >= MIN_TEXTS).toArrow().sort_by("key"))
+    every, count, bad = (found[c].to_numpy() for c in ("key", "texts", "hits"))
     odds = np.log((bad + rate) / (count - bad + 1 - rate)) - np.log(rate / (1 - rate))
     odds *= count / (count + 5.0)
-    slots, start = np.zeros(SLOTS, dtype=np.uint32), np.zeros(SLOTS)
-    keep = np.flatnonzero(count >= MIN_TEXTS)
-    keep = keep[np.argsort(np.abs(odds[keep]), kind="stable")]  # the telling key wins a slot
-    at = _slot(every[keep])
-    slots[at], start[at] = every[keep], odds[keep]
+    order = np.argsort(np.abs(odds), kind="stable")  # the telling key wins a slot
+    every = every[order].astype(np.uint32)
+    at = _slot(every)
+    slots[at], start[at] = every, odds[order]
     return slots, start
 
 
-def train(keys: list[np.ndarray], toxic: np.ndarray, epochs: int = 6, rate: float = 0.02,
-          seed: int = 1) -> ToxicityModel:
+def train(rows: list[np.ndarray], toxic: np.ndarray, slots: np.ndarray, odds: np.ndarray,
+          epochs: int = 6, rate: float = 0.02, seed: int = 1) -> ToxicityModel:
     """Fit the classifier by Adam on the logistic loss.
 
-    ``keys`` holds one array of word keys per text. The first component of each
+    ``rows`` holds the vector rows of each text's words. The first component of each
     word vector starts at the log odds of its word in toxic texts, the others near
     zero. Without both labels the model scores every text with the label's rate.
     """
@@ -143,12 +161,11 @@ def train(keys: list[np.ndarray], toxic: np.ndarray, epochs: int = 6, rate: floa
     if len(set(toxic.tolist())) < 2:
         model.out[:-1] = 0
         return model
-    model.slots, odds = _vocabulary(keys, toxic)
+    model.slots = slots
     vectors[1:] = rng.normal(0, 0.02, (SLOTS, DIMENSIONS)) * (model.slots != 0)[:, None]
     vectors[1:, 0] = odds / 3
     for w in WIDTHS:
         filters[w][:, 0, :] = 1.0 / w
-    rows = [model.lookup(k) for k in keys]
     params = {"vectors": vectors, "bias": model.bias, "out": model.out,
               **{f"f{w}": filters[w] for w in WIDTHS}}
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in params.items()}
@@ -251,7 +268,6 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> Toxi
     place = F.xxhash64("doc_id")
     chosen = cut_lineage(known.where(F.pmod(place, F.lit(5)) != 0).orderBy(place, "doc_id").limit(max_rows))
     sample = docs.select("doc_id", "text").join(chosen, "doc_id")
-    schema = "toxic int, keys binary"
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,16 +276,26 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> Toxi
                 part = batch.slice(texts.first_row, len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [part["toxic"],
+                     pa.array([hash_of(keys[a:b]) for a, b in zip(first[:-1], first[1:])], pa.uint64())
+                     .view(pa.int64()),
                      pa.array([keys[a:b].tobytes() for a, b in zip(first[:-1], first[1:])],
-                              pa.binary())], ["toxic", "keys"])
-
-    rows = sample.mapInArrow(features, schema).toArrow()
-    keys = [np.frombuffer(k.as_buffer(), dtype=np.uint32).reshape(-1, 3) for k in rows["keys"]]
-    toxic = rows["toxic"].to_numpy().astype(np.float64)
-    order = np.argsort([hash_of(k) for k in keys], kind="stable")  # rows arrive in any order
-    model = train([keys[i] for i in order], toxic[order])
-    del rows, keys
-    pa.default_memory_pool().release_unused()  # the session would keep it for all later jobs
+                              pa.binary())], ["toxic", "place", "keys"])
+
+    texts = cut_lineage(sample.mapInArrow(features, "toxic int, place long, keys binary"))
+    slots, odds = _vocabulary(texts)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, toxic, place = [], [], []
+        for batch in batches:
+            rows += [vector_rows(slots, np.frombuffer(k, np.uint32)).reshape(-1, 3) for k in batch["keys"].to_pylist()]
+            toxic += batch["toxic"].to_pylist()
+            place += batch["place"].to_pylist()
+        order = np.argsort(np.array(place, np.int64).view(np.uint64), kind="stable")  # rows arrive in any order
+        model = train([rows[i] for i in order], np.array(toxic, np.float64)[order], slots, odds)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    # The sample is bounded; a worker trains on it, so the session never holds its texts.
+    model = pickle.loads(texts.coalesce(1).mapInArrow(learn, "model binary").first()["model"])
     set_thresholds(model, docs.select("doc_id", "text", "lang"), known.join(chosen, "doc_id", "left_anti"))
     return model
 
